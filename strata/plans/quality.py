@@ -27,7 +27,23 @@ from strata.functions import (
     visible_length,
 )
 from strata.operators import count_keys, distinct_rows, group_count_having, not_in, sort_rows
-from strata.plans.gold import enrich_customers, enrich_products
+from strata.plans.gold import (
+    DIM_CUSTOMERS_SQL,
+    DIM_PRODUCTS_SQL,
+    ENRICHED_CUSTOMERS_SQL,
+    ENRICHED_PRODUCTS_SQL,
+    FACT_SALES_SQL,
+    enrich_customers,
+    enrich_products,
+)
+from strata.plans.silver import (
+    SILVER_CATEGORIES_SQL,
+    SILVER_CUSTOMERS_SQL,
+    SILVER_DEMOGRAPHICS_SQL,
+    SILVER_LOCATIONS_SQL,
+    SILVER_PRODUCTS_SQL,
+    SILVER_SALES_SQL,
+)
 from strata.schemas import (
     CLEANSED_COLUMNS,
     CLEANSED_TEXT_LIMITS,
@@ -288,3 +304,178 @@ def silver_schema_violations(cleansed: dict[str, DataFrame]) -> DataFrame:
         long = counts.unpivot([], list(checks), "column_name", "row_count")
         parts.append(long.select(F.lit(table).alias("table_name"), "column_name", "row_count"))
     return reduce(DataFrame.unionByName, parts).where(c("row_count") > 0)
+
+
+# -- Reference SQL ---------------------------------------------------------------
+# Every check stated in plain SQL (DuckDB dialect) over the raw tables, with the
+# reporting date 2025-01-01; tests compare the DataFrame plans with them.
+
+def _key_check_sql(source: str, key: str) -> str:
+    return f"SELECT {key}, count(*) AS row_count FROM ({source}) AS t GROUP BY {key} HAVING count(*) > 1 OR {key} IS NULL"
+
+
+def _outer_spaces_sql(cols: list[str]) -> str:
+    return " OR ".join(f"{x} != trim({x}, ' ')" for x in cols)
+
+
+BRONZE_CUSTOMER_KEY_CHECK_SQL = _key_check_sql("SELECT * FROM crm_cust_info", "cst_id")
+SILVER_CUSTOMER_KEY_CHECK_SQL = _key_check_sql(SILVER_CUSTOMERS_SQL, "cst_id")
+SILVER_PRODUCT_KEY_CHECK_SQL = _key_check_sql(SILVER_PRODUCTS_SQL, "prd_id")
+
+CUSTOMER_NAME_WHITESPACE_SQL = f"""
+SELECT cst_id, cst_key, cst_firstname, cst_lastname FROM crm_cust_info
+WHERE {_outer_spaces_sql(['cst_firstname', 'cst_lastname'])}
+"""
+PRODUCT_NAME_WHITESPACE_SQL = f"""
+SELECT prd_id, prd_key, prd_nm FROM crm_prd_info WHERE {_outer_spaces_sql(['prd_nm'])}
+"""
+CATEGORY_WHITESPACE_SQL = f"""
+SELECT id, cat, subcat, maintenance FROM erp_px_cat_g1v2
+WHERE {_outer_spaces_sql(['cat', 'subcat', 'maintenance'])}
+"""
+
+PRODUCT_COST_CHECK_SQL = f"""
+SELECT prd_id, prd_key, prd_cost FROM ({SILVER_PRODUCTS_SQL}) AS p WHERE prd_cost IS NULL OR prd_cost < 0
+"""
+PRODUCT_VALIDITY_BRONZE_SQL = """
+SELECT prd_id, prd_key, prd_start_dt, prd_end_dt FROM crm_prd_info WHERE prd_end_dt < prd_start_dt
+"""
+PRODUCT_VALIDITY_SILVER_SQL = f"""
+SELECT prd_id, cat_id, prd_key, prd_start_dt, prd_end_dt FROM ({SILVER_PRODUCTS_SQL}) AS p
+WHERE prd_end_dt < prd_start_dt
+"""
+PRODUCT_END_DATE_PROFILE_SQL = f"""
+SELECT prd_id, cat_id, prd_key, prd_start_dt, prd_end_dt,
+       lead(prd_start_dt) OVER (PARTITION BY cat_id, prd_key
+                                ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST, prd_end_dt NULLS FIRST) - 1
+           AS end_recomputed
+FROM ({SILVER_PRODUCTS_SQL}) AS p
+"""
+PRODUCT_FANOUT_CHECK_SQL = f"""
+SELECT prd_key, count(*) AS row_count FROM ({ENRICHED_PRODUCTS_SQL}) AS e GROUP BY prd_key HAVING count(*) > 1
+"""
+
+SALES_REPAIR_PROFILE_SQL = """
+SELECT CASE WHEN sls_price IS NULL OR sls_price <= 0
+            THEN CAST(sls_sales // NULLIF(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price,
+       sls_quantity,
+       CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price)
+            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales
+FROM crm_sales_details WHERE sls_quantity > 1
+"""
+SALES_DATE_ORDER_CHECK_SQL = """
+SELECT * FROM crm_sales_details
+WHERE rtrim(sls_order_dt, ' ') > rtrim(sls_ship_dt, ' ') OR rtrim(sls_order_dt, ' ') > rtrim(sls_due_dt, ' ')
+"""
+SALES_DUE_DATE_CHECK_SQL = """
+SELECT CASE WHEN num = 0 THEN NULL ELSE sls_due_dt END AS due_date
+FROM (
+    SELECT sls_due_dt, rtrim(sls_due_dt, ' ') AS d,
+           CASE WHEN regexp_full_match(rtrim(sls_due_dt, ' '), '[+-]?[0-9]+')
+                THEN TRY_CAST(rtrim(sls_due_dt, ' ') AS DECIMAL(38, 0)) END AS num
+    FROM crm_sales_details WHERE sls_due_dt IS NOT NULL
+) AS t
+WHERE NOT regexp_full_match(d, '[+-]?[0-9]+') OR num IS NULL OR num <= 0 OR length(d) != 8
+   OR num > 20500101 OR num < 19000101
+"""
+ORPHAN_PRODUCT_SALES_SQL = f"""
+SELECT * FROM crm_sales_details
+WHERE upper(rtrim(sls_prd_key, ' ')) NOT IN (SELECT upper(rtrim(prd_key, ' ')) FROM ({SILVER_PRODUCTS_SQL}) AS p)
+"""
+ORPHAN_CUSTOMER_SALES_SQL = f"""
+SELECT * FROM crm_sales_details WHERE sls_cust_id NOT IN (SELECT cst_id FROM ({SILVER_CUSTOMERS_SQL}) AS c)
+"""
+UNMATCHED_DEMOGRAPHICS_SQL = f"""
+SELECT raw_cid, cid FROM (
+    SELECT cid AS raw_cid, CASE WHEN upper(substr(cid, 1, 3)) = 'NAS' THEN substr(cid, 4) ELSE cid END AS cid
+    FROM erp_cust_az12) AS a
+WHERE upper(rtrim(cid, ' ')) NOT IN (SELECT upper(rtrim(cst_key, ' ')) FROM ({SILVER_CUSTOMERS_SQL}) AS c)
+"""
+UNMATCHED_LOCATIONS_SQL = f"""
+SELECT cid, cntry FROM (SELECT replace(cid, '-', '') AS cid, cntry FROM erp_loc_a101) AS a
+WHERE upper(rtrim(cid, ' ')) NOT IN (SELECT upper(rtrim(cst_key, ' ')) FROM ({SILVER_CUSTOMERS_SQL}) AS c)
+"""
+BIRTHDATE_RANGE_CHECK_SQL = """
+SELECT DISTINCT bdate FROM erp_cust_az12 WHERE bdate < DATE '1924-01-01' OR bdate > DATE '2025-01-01'
+"""
+GENDER_MAPPING_PROFILE_SQL = """
+SELECT DISTINCT gen AS raw_gen,
+       CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
+            WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen
+FROM erp_cust_az12
+"""
+COUNTRY_MAPPING_PROFILE_SQL = f"""
+SELECT DISTINCT cntry FROM ({SILVER_LOCATIONS_SQL}) AS l
+"""
+DOMAIN_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{table}' AS table_name, '{col}' AS column_name, {col} AS value FROM ({sql}) AS t"
+    for table, sql, cols in (
+        ("crm_cust_info", SILVER_CUSTOMERS_SQL, ["cst_marital_status", "cst_gndr"]),
+        ("crm_prd_info", SILVER_PRODUCTS_SQL, ["prd_line"]),
+        ("erp_cust_az12", SILVER_DEMOGRAPHICS_SQL, ["gen"]),
+        ("erp_loc_a101", SILVER_LOCATIONS_SQL, ["cntry"]),
+        ("erp_px_cat_g1v2", SILVER_CATEGORIES_SQL, ["cat", "subcat", "maintenance"]),
+    )
+    for col in cols
+)
+CUSTOMER_FANOUT_CHECK_SQL = f"""
+SELECT cst_id, count(*) AS row_count FROM ({ENRICHED_CUSTOMERS_SQL}) AS e GROUP BY cst_id HAVING count(*) > 1
+"""
+GENDER_SOURCE_PAIRS_SQL = f"""
+SELECT DISTINCT cst_gndr AS crm_gender, erp_gen AS erp_gender FROM ({ENRICHED_CUSTOMERS_SQL}) AS e
+ORDER BY crm_gender NULLS FIRST, erp_gender NULLS FIRST
+"""
+GENDER_RESOLUTION_PROFILE_SQL = f"""
+SELECT crm_gender, erp_gender,
+       CASE WHEN crm_gender != 'n/a' THEN crm_gender ELSE coalesce(erp_gender, 'n/a') END AS gender
+FROM ({GENDER_SOURCE_PAIRS_SQL}) AS p
+ORDER BY crm_gender NULLS FIRST, erp_gender NULLS FIRST
+"""
+FACT_MISSING_PRODUCT_CHECK_SQL = f"""
+SELECT * FROM ({FACT_SALES_SQL}) AS f WHERE product_key IS NULL
+"""
+DIMENSION_KEY_CHECK_SQL = f"""
+SELECT 'customers' AS dimension, CAST(customer_id AS BIGINT) AS key_value, count(*) AS row_count
+FROM ({DIM_CUSTOMERS_SQL}) AS d GROUP BY customer_id HAVING count(*) > 1 OR customer_id IS NULL
+UNION ALL
+SELECT 'products' AS dimension, CAST(product_key AS BIGINT) AS key_value, count(*) AS row_count
+FROM ({DIM_PRODUCTS_SQL}) AS d GROUP BY product_key HAVING count(*) > 1 OR product_key IS NULL
+"""
+CUBE_RELATIONSHIP_CHECK_SQL = f"""
+WITH fact AS ({FACT_SALES_SQL}), dc AS ({DIM_CUSTOMERS_SQL}), dp AS ({DIM_PRODUCTS_SQL})
+SELECT 'product' AS relationship, CAST(product_key AS BIGINT) AS key_value, count(*) AS row_count FROM fact
+WHERE product_key IS NULL OR product_key NOT IN (SELECT product_key FROM dp WHERE product_key IS NOT NULL)
+GROUP BY product_key
+UNION ALL
+SELECT 'customer' AS relationship, CAST(customer_id AS BIGINT) AS key_value, count(*) AS row_count FROM fact
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM dc WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+"""
+
+
+def _length_violations_sql() -> str:
+    text_columns = {
+        "crm_cust_info": (SILVER_CUSTOMERS_SQL, ["cst_key", "cst_firstname", "cst_lastname",
+                                                 "cst_marital_status", "cst_gndr"]),
+        "crm_prd_info": (SILVER_PRODUCTS_SQL, ["cat_id", "prd_key", "prd_nm", "prd_line"]),
+        "crm_sales_details": (SILVER_SALES_SQL, ["sls_ord_num", "sls_prd_key"]),
+        "erp_cust_az12": (SILVER_DEMOGRAPHICS_SQL, ["cid", "gen"]),
+        "erp_loc_a101": (SILVER_LOCATIONS_SQL, ["cid", "cntry"]),
+        "erp_px_cat_g1v2": (SILVER_CATEGORIES_SQL, ["id", "cat", "subcat", "maintenance"]),
+    }
+    parts = []
+    for table, (sql, cols) in text_columns.items():
+        for col in cols:
+            limit = CLEANSED_TEXT_LIMITS.get((table, col), DEFAULT_TEXT_LIMIT)
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+                f"count(*) FILTER (WHERE length(rtrim({col}, ' ')) > {limit}) AS row_count FROM ({sql}) AS t"
+            )
+    parts.append(
+        "SELECT 'crm_prd_info' AS table_name, 'prd_id' AS column_name, "
+        f"count(*) FILTER (WHERE prd_id IS NULL) AS row_count FROM ({SILVER_PRODUCTS_SQL}) AS t"
+    )
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) AS v WHERE row_count > 0"
+
+
+SILVER_SCHEMA_VIOLATIONS_SQL = _length_violations_sql()

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.cube import SalesCube, dimension_members
-from strata.plans.gold import lookup_products
+from strata.plans.gold import (
+    DIM_CUSTOMERS_SQL,
+    DIM_PRODUCTS_SQL,
+    FACT_SALES_SQL,
+    SALES_STAR_SQL,
+    lookup_products,
+)
 from strata.schemas import MEASURES
 
 c = F.col
@@ -121,3 +127,75 @@ def country_members(dim_customers: DataFrame) -> DataFrame:
 def category_members(dim_products: DataFrame) -> DataFrame:
     """Members of the product category attribute in key order."""
     return dimension_members(dim_products, "category")
+
+
+# -- Reference SQL ---------------------------------------------------------------
+# The reports stated in plain SQL (DuckDB dialect) over the materialised star or
+# fact, with the reporting date 2025-01-01; tests compare the cube with them.
+
+def _sums(measures=MEASURES) -> str:
+    return ", ".join(f"CAST(sum({m}) AS BIGINT) AS {m}" for m in measures)
+
+
+CUBE_TOTALS_SQL = f"SELECT {_sums()} FROM ({FACT_SALES_SQL}) AS f"
+
+SALES_BY_COUNTRY_CATEGORY_SQL = f"""
+SELECT country, category, {_sums(["sales_amount", "quantity"])}
+FROM ({SALES_STAR_SQL}) AS s GROUP BY country, category
+"""
+SALES_BY_CUSTOMER_DEMOGRAPHICS_SQL = f"""
+SELECT country, gender, marital_status, {_sums()} FROM ({SALES_STAR_SQL}) AS s
+GROUP BY country, gender, marital_status
+"""
+SALES_BY_PRODUCT_LINE_SQL = f"""
+SELECT category, subcategory, product_line, {_sums()} FROM ({SALES_STAR_SQL}) AS s
+GROUP BY category, subcategory, product_line
+"""
+SALES_BY_PRODUCT_CUSTOMER_SQL = f"""
+SELECT product_key, customer_id, {_sums()} FROM ({FACT_SALES_SQL}) AS f GROUP BY product_key, customer_id
+"""
+SALES_SUBTOTALS_COUNTRY_CATEGORY_SQL = f"""
+SELECT country, category, grouping(country) = 1 AS country_total, grouping(category) = 1 AS category_total,
+       {_sums()}
+FROM ({SALES_STAR_SQL}) AS s
+GROUP BY GROUPING SETS ((country, category), (country), (category), ())
+"""
+SALES_ROLLUP_CATEGORY_SUBCATEGORY_SQL = f"""
+SELECT category, subcategory, CAST(2 - grouping(category) - grouping(subcategory) AS INTEGER) AS level, {_sums()}
+FROM ({SALES_STAR_SQL}) AS s
+GROUP BY GROUPING SETS ((category, subcategory), (category), ())
+"""
+SALES_SLICE_COUNTRIES_SQL = f"""
+SELECT category, subcategory, {_sums()} FROM ({SALES_STAR_SQL}) AS s
+WHERE country IN ('Germany', 'United States')
+GROUP BY category, subcategory
+"""
+MATERIALIZED_SALES_BY_COUNTRY_SQL = f"""
+SELECT c.country, {", ".join(f"CAST(sum(k.{m}) AS BIGINT) AS {m}" for m in MEASURES)}
+FROM ({SALES_BY_PRODUCT_CUSTOMER_SQL}) AS k
+LEFT JOIN ({DIM_CUSTOMERS_SQL}) AS c ON c.customer_id = k.customer_id
+GROUP BY c.country
+"""
+ORPHAN_SALES_SUMMARY_SQL = f"""
+SELECT CASE WHEN product_key IS NOT NULL AND customer_id IS NOT NULL THEN 'ok'
+            WHEN product_key IS NULL AND customer_id IS NOT NULL THEN 'no_product'
+            WHEN product_key IS NOT NULL AND customer_id IS NULL THEN 'no_customer'
+            ELSE 'neither' END AS status,
+       count(*) AS lines, {_sums()}
+FROM ({FACT_SALES_SQL}) AS f GROUP BY 1
+"""
+CUSTOMER_SALES_SUMMARY_SQL = f"""
+SELECT d.customer_id, d.customer_number, s.sales_amount, s.quantity, s.price
+FROM (SELECT customer_id, min(customer_number) AS customer_number FROM ({DIM_CUSTOMERS_SQL}) AS c
+      GROUP BY customer_id) AS d
+LEFT JOIN (SELECT customer_id, {_sums()} FROM ({FACT_SALES_SQL}) AS f
+           WHERE customer_id IS NOT NULL GROUP BY customer_id) AS s ON s.customer_id = d.customer_id
+"""
+COUNTRY_MEMBERS_SQL = f"""
+SELECT country, CAST(row_number() OVER (ORDER BY country NULLS FIRST) AS INTEGER) AS member_order
+FROM (SELECT DISTINCT country FROM ({DIM_CUSTOMERS_SQL}) AS c) AS m
+"""
+CATEGORY_MEMBERS_SQL = f"""
+SELECT category, CAST(row_number() OVER (ORDER BY category NULLS FIRST) AS INTEGER) AS member_order
+FROM (SELECT DISTINCT category FROM ({DIM_PRODUCTS_SQL}) AS p) AS m
+"""

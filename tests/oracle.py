@@ -1,0 +1,70 @@
+"""Compare a Spark result with the same result stated in SQL and run by DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+
+import duckdb
+
+RAW_TABLES = (
+    "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2",
+    "extract_lines",
+)
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, bool):
+        return bool(v)
+    return v
+
+
+def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
+
+
+def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def _key(r):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in r)
+
+
+def compare(df, con, sql: str, ordered: bool = False) -> str | None:
+    """None when equal as multisets (or as lists when ``ordered``), else a description."""
+    s_cols, s_rows = rows_of_spark(df)
+    d_cols, d_rows = rows_of_duck(con, sql)
+    if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
+        return f"columns differ: spark {s_cols} sql {d_cols}"
+    if ordered:
+        if s_rows != d_rows:
+            return f"order or rows differ: spark {s_rows[:5]} sql {d_rows[:5]}"
+        return None
+    cs, cd = Counter(s_rows), Counter(d_rows)
+    if cs != cd:
+        only_s = list((cs - cd).elements())[:5]
+        only_d = list((cd - cs).elements())[:5]
+        return f"rows differ ({len(s_rows)} vs {len(d_rows)}): only spark {only_s}; only sql {only_d}"
+    return None
