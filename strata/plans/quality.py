@@ -479,3 +479,37 @@ def _length_violations_sql() -> str:
 
 
 SILVER_SCHEMA_VIOLATIONS_SQL = _length_violations_sql()
+
+
+# -- audit ----------------------------------------------------------------------
+
+# The checks of the audit, in layer order.
+AUDIT_CHECKS = (
+    "bronze_customer_key_check", "silver_customer_key_check", "silver_product_key_check",
+    "customer_name_whitespace", "product_name_whitespace", "category_whitespace", "product_cost_check",
+    "product_validity_bronze", "product_validity_silver", "sales_date_order_check", "sales_due_date_check",
+    "orphan_product_sales", "orphan_customer_sales", "unmatched_demographics", "unmatched_locations",
+    "birthdate_range_check", "customer_fanout_check", "product_fanout_check", "fact_missing_product_check",
+    "dimension_key_check", "cube_relationship_check",
+)
+
+
+def quality_audit(checks: dict[str, DataFrame]) -> DataFrame:
+    """Offending row counts of every check, as one plan of per-check counts.
+
+    Failures are reported as counts, never raised.  The checks share their
+    inputs, so Spark reuses common scans and exchanges across them.
+    """
+    counts = [
+        checks[name].agg(F.count(F.lit(1)).alias("offender_rows")).select(
+            F.lit(name).alias("check_name"), "offender_rows"
+        )
+        for name in AUDIT_CHECKS
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+QUALITY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, count(*) AS offender_rows FROM ({globals()[name.upper() + '_SQL']}) AS c"
+    for name in AUDIT_CHECKS
+)

@@ -256,6 +256,36 @@ def silver_schema_violations(spark: SparkSession, source_dir: str, as_of=REPORT_
     return quality.silver_schema_violations(Layers(spark, source_dir, as_of).cleansed())
 
 
+def quality_audit(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Every data-quality check of all layers with its offending row count."""
+    w = Layers(spark, source_dir, as_of)
+    raw_sales = w.raw("crm_sales_details")
+    checks = {
+        "bronze_customer_key_check": quality.bronze_customer_key_check(w.raw("crm_cust_info")),
+        "silver_customer_key_check": quality.silver_customer_key_check(w.customers),
+        "silver_product_key_check": quality.silver_product_key_check(w.products),
+        "customer_name_whitespace": quality.customer_name_whitespace(w.raw("crm_cust_info")),
+        "product_name_whitespace": quality.product_name_whitespace(w.raw("crm_prd_info")),
+        "category_whitespace": quality.category_whitespace(w.raw("erp_px_cat_g1v2")),
+        "product_cost_check": quality.product_cost_check(w.products),
+        "product_validity_bronze": quality.product_validity_bronze(w.raw("crm_prd_info")),
+        "product_validity_silver": quality.product_validity_silver(w.products),
+        "sales_date_order_check": quality.sales_date_order_check(raw_sales),
+        "sales_due_date_check": quality.sales_due_date_check(raw_sales),
+        "orphan_product_sales": quality.orphan_product_sales(raw_sales, w.products),
+        "orphan_customer_sales": quality.orphan_customer_sales(raw_sales, w.customers),
+        "unmatched_demographics": quality.unmatched_demographics(w.raw("erp_cust_az12"), w.customers),
+        "unmatched_locations": quality.unmatched_locations(w.raw("erp_loc_a101"), w.customers),
+        "birthdate_range_check": quality.birthdate_range_check(w.raw("erp_cust_az12"), as_of),
+        "customer_fanout_check": quality.customer_fanout_check(w.customers, w.demographics, w.locations),
+        "product_fanout_check": quality.product_fanout_check(w.products, w.categories),
+        "fact_missing_product_check": quality.fact_missing_product_check(w.fact_sales),
+        "dimension_key_check": quality.dimension_key_check(w.dim_customers, w.dim_products),
+        "cube_relationship_check": quality.cube_relationship_check(w.fact_sales, w.dim_customers, w.dim_products),
+    }
+    return quality.quality_audit(checks)
+
+
 # -- cube -------------------------------------------------------------------------
 
 def cube_totals(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -319,3 +349,104 @@ def cube_ad_hoc_query(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF)
         grouping_sets=[["product_line", "marital_status"], ["product_line"], []],
         members={"maintenance": ["Yes"]},
     )
+
+
+# -- load jobs ------------------------------------------------------------------
+# Each runs its job into a fresh folder under the session's shared folder and
+# returns the job's report, or the table it stored.
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    from strata.sources.extract import EXTRACT_SCHEMA
+
+    return spark.read.schema(EXTRACT_SCHEMA).parquet(f"{source_dir.rstrip('/')}/extract_lines.parquet")
+
+
+def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from strata.sources.raw import read_raw
+
+    return read_raw(spark, source_dir)
+
+
+def _new_store(spark: SparkSession, kind: str):
+    from strata.config import new_run_folder
+    from strata.sources.store import TableStore
+
+    return TableStore(spark, new_run_folder(spark, kind))
+
+
+def extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    from strata.sources.extract import extract_rejects as rejects
+
+    return rejects(_lines(spark, source_dir))
+
+
+def bronze_load(spark: SparkSession, source_dir: str, max_errors: int | None = None) -> DataFrame:
+    from strata.plans import pipeline
+
+    return pipeline.bronze_load(spark, _lines(spark, source_dir), _new_store(spark, "raw-load"), max_errors)
+
+
+def silver_load(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    from strata.plans import pipeline
+
+    return pipeline.silver_load(spark, _raw_tables(spark, source_dir), _new_store(spark, "cleansed-load"), as_of)
+
+
+def _published_store(spark: SparkSession, source_dir: str, as_of):
+    from strata.plans import pipeline
+
+    store = _new_store(spark, "publish")
+    pipeline.silver_load(spark, _raw_tables(spark, source_dir), store, as_of)
+    return store
+
+
+def gold_publish(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    from strata.plans import pipeline
+
+    return pipeline.gold_publish(spark, _published_store(spark, source_dir, as_of))
+
+
+def cube_materialize(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF, strict: bool = False) -> DataFrame:
+    from strata.plans import pipeline
+
+    store = _published_store(spark, source_dir, as_of)
+    pipeline.gold_publish(spark, store)
+    return pipeline.cube_materialize(spark, store, strict=strict)
+
+
+def materialized_sales_by_country(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    from strata.plans import pipeline
+
+    store = _published_store(spark, source_dir, as_of)
+    pipeline.gold_publish(spark, store)
+    stored = pipeline.cube_materialize(spark, store, strict=False)
+    pub = store.read_layer(pipeline.PUBLISHED, {n: n for n in pipeline.PUBLISHED_OBJECTS})
+    return reports.materialized_sales_by_country(stored, pub["dim_customers"], pub["dim_products"])
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    from strata.config import new_run_folder
+    from strata.plans import pipeline
+
+    return pipeline.warehouse_refresh(
+        spark, _lines(spark, source_dir), new_run_folder(spark, "refresh"), as_of, max_errors=None, strict=False
+    )
+
+
+def append_load(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    from strata.plans import pipeline
+
+    demographics = Layers(spark, source_dir, as_of).demographics
+    return pipeline.append_load(_new_store(spark, "append"), "erp_cust_az12", demographics, times=2)
+
+
+def sales_extract_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from strata.config import new_run_folder
+    from strata.streaming.sales_stream import read_sales_rows, start_sales_stream
+
+    run = new_run_folder(spark, "sales-stream")
+    # A glob, since a file stream watches a folder or a pattern, not one file.
+    lines = f"{source_dir.rstrip('/')}/extract_lines*.parquet"
+    query = start_sales_stream(spark, lines, f"{run}/out", f"{run}/checkpoint")
+    query.awaitTermination()
+    return read_sales_rows(spark, f"{run}/out")

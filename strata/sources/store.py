@@ -1,0 +1,137 @@
+"""Warehouse tables under one root folder, each replaced atomically.
+
+A write puts the rows into a new version folder of the table; the version
+becomes current only when a small commit record naming it is written after
+the data.  Readers resolve a table through its latest commit, so they never
+see a partial write, and a failed or stopped write leaves the previous
+version current.  Several tables can be committed in one record, so the
+published dimensions and fact always change together.
+
+Plain Parquet has no atomic overwrite; version folders plus commit records
+give it one without a table format on the classpath.  Old versions are kept.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+    ]
+)
+
+
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+class StagedWrite:
+    """Rows written to a version folder that is not yet current."""
+
+    def __init__(self, table: str, version: str, row_count: int, metrics: dict):
+        self.table, self.version, self.row_count, self.metrics = table, version, row_count, metrics
+
+
+class TableStore:
+    """The tables of one warehouse, by layer and name, under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _table_dir(self, layer: str, table: str) -> str:
+        return f"{self.root}/{layer}/{table}"
+
+    def _commit_dir(self, layer: str) -> str:
+        return f"{self.root}/{layer}/_commits"
+
+    # -- writing ------------------------------------------------------------
+
+    def stage(self, layer: str, table: str, df: DataFrame, **metrics) -> StagedWrite:
+        """Write ``df`` to a new version folder and count it in the same pass.
+
+        ``metrics`` are extra aggregate columns evaluated during the write
+        (for example counts of invalid values), so a caller can decide
+        whether to commit without scanning the rows again.
+        """
+        version = _new_version()
+        obs = Observation(f"stage_{table}_{version}")
+        observed = df.observe(obs, F.count(F.lit(1)).alias("__rows"), *[c.alias(n) for n, c in metrics.items()])
+        observed.write.mode("errorifexists").parquet(f"{self._table_dir(layer, table)}/{version}")
+        values = obs.get
+        return StagedWrite(table, version, int(values.pop("__rows")), values)
+
+    def commit(self, layer: str, staged: list[StagedWrite], run_id: str = "") -> None:
+        """Make staged versions current, all in one commit record."""
+        seq = _new_version()
+        rows = [(seq, run_id, s.table, s.version, s.row_count) for s in staged]
+        record = self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
+        record.write.mode("errorifexists").json(f"{self._commit_dir(layer)}/{seq}")
+
+    def write(self, layer: str, table: str, df: DataFrame, run_id: str = "") -> int:
+        """Replace a table's rows; returns the number of rows written."""
+        staged = self.stage(layer, table, df)
+        self.commit(layer, [staged], run_id)
+        return staged.row_count
+
+    def append(self, layer: str, table: str, df: DataFrame) -> int:
+        """Append rows to a table without replacing it, matching columns by name.
+
+        The appended files become visible only when the write job commits.
+        """
+        path = f"{self._table_dir(layer, table)}/appended"
+        try:
+            target_cols = self.spark.read.parquet(path).columns
+            df = df.select(*target_cols)
+        except Exception as e:  # the first append creates the table
+            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+                raise
+        obs = Observation(f"append_{table}_{_new_version()}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+        return int(obs.get["rows"])
+
+    def read_appended(self, layer: str, table: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self._table_dir(layer, table)}/appended")
+
+    # -- reading ------------------------------------------------------------
+
+    def commits(self, layer: str) -> DataFrame:
+        """Every commit record of a layer."""
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commit_dir(layer)}/*")
+
+    def current(self, layer: str) -> dict[str, tuple[str, int, str]]:
+        """table -> (version, row_count, run_id) of each table's latest commit."""
+        try:
+            recs = self.commits(layer)
+            latest = recs.groupBy("table_name").agg(
+                F.max_by(F.struct("version", "row_count", "run_id"), "seq").alias("v")
+            )
+            # One row per table of the layer: a bounded, small result.
+            return {r.table_name: (r.v.version, r.v.row_count, r.v.run_id) for r in latest.collect()}
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e):
+                return {}
+            raise
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        """The current version of a table."""
+        versions = self.current(layer)
+        if table not in versions:
+            raise KeyError(f"{layer}.{table} has never been committed under {self.root}")
+        return self.spark.read.parquet(f"{self._table_dir(layer, table)}/{versions[table][0]}")
+
+    def read_layer(self, layer: str, tables: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+        """Current versions of all (or the named) tables of a layer."""
+        versions = self.current(layer)
+        names = list(tables) if tables is not None else list(versions)
+        return {t: self.spark.read.parquet(f"{self._table_dir(layer, t)}/{versions[t][0]}") for t in names}
