@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 def parse_compact_date(c: Column, strict: bool = False) -> Column:
     """Parse ``yyyyMMdd`` text after removing trailing spaces.
 
-    Anything that is not eight digits ('0', '5489', 'n/a', NULL) gives NULL.
-    Eight digits that are no calendar date ('20130230', '00000000') give NULL,
-    or raise an error when ``strict``.
+    Anything that is not eight digits ('0', '5489', 'n/a', NULL) gives NULL,
+    and so do eight digits that are no calendar date ('20130230',
+    '00000000').  When ``strict``, text that is not a number, or eight digits
+    that are no calendar date, raise an error instead; zeros and numbers of
+    another length still give NULL.
     """
     t = F.rtrim(c)
-    eight_digits = t.rlike("^[0-9]{8}$")
-    parsed = F.try_to_date(t, "yyyyMMdd")
-    if strict:
-        parsed = F.when(
-            parsed.isNull() & (F.ltrim(t, "0") != ""),
-            F.raise_error(F.concat(F.lit("not a calendar date: "), t)),
-        ).otherwise(parsed)
-    return F.when(eight_digits, parsed)
+    digits = t.rlike("^[0-9]+$")
+    eight_digits = digits & (F.length(t) == 8)
+    parsed = F.when(eight_digits, F.try_to_date(t, "yyyyMMdd"))
+    if not strict:
+        return parsed
+    zero = digits & (F.ltrim(t, F.lit("0")) == "")
+    broken = t.isNotNull() & ~zero & (~digits | (eight_digits & parsed.isNull()))
+    return F.when(broken, F.raise_error(F.concat(F.lit("not a calendar date: "), t))).otherwise(parsed)
 
 
 def timestamp_to_date(c: Column) -> Column:
