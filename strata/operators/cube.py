@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.broadcast import broadcast_if_small
 from strata.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, MEASURES
 
 CUSTOMER_ATTRIBUTES = tuple(DIM_CUSTOMERS_COLUMNS)
@@ -76,7 +77,7 @@ class SalesCube:
         if self.customers_resolved:
             return self.facts.groupBy(*keys, "customer_id").agg(*sums)
         pre = self.facts.groupBy(*keys, F.col("customer_id").alias(_REF)).agg(*sums)
-        mult = self.dim_customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias(_MULT))
+        mult = broadcast_if_small(self.dim_customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias(_MULT)))
         joined = pre.join(mult, pre[_REF] == mult["customer_id"], "left")
         weight = F.coalesce(F.col(_MULT), F.lit(1))
         return joined.groupBy(*keys, mult["customer_id"]).agg(
@@ -120,7 +121,7 @@ class SalesCube:
 
         base = self.facts.select("product_key", F.col("customer_id").alias(_REF), *measures)
         if prod_attrs:
-            dim = self.dim_products.select(F.col("product_key").alias("__product"), *prod_attrs)
+            dim = broadcast_if_small(self.dim_products.select(F.col("product_key").alias("__product"), *prod_attrs))
             base = base.join(dim, base["product_key"] == dim["__product"], "left").drop("__product")
         for attr in [a for a in members if a in PRODUCT_ATTRIBUTES]:
             base = base.where(_members_filter(F.col(attr), members[attr]))
@@ -132,11 +133,12 @@ class SalesCube:
             dim = self.dim_customers.select(F.col("customer_id").alias("__cid"), *cust_attrs)
             if not self.customers_resolved:
                 dim = dim.withColumn(_MULT, F.count(F.lit(1)).over(Window.partitionBy("__cid")))
+            dim = broadcast_if_small(dim)
             joined = pre.join(dim, pre[_REF] == dim["__cid"], "left")
             weight = None if self.customers_resolved else F.coalesce(F.col(_MULT), F.lit(1))
         else:
-            mult = self.dim_customers.groupBy(F.col("customer_id").alias("__cid")).agg(
-                F.count(F.lit(1)).alias(_MULT)
+            mult = broadcast_if_small(
+                self.dim_customers.groupBy(F.col("customer_id").alias("__cid")).agg(F.count(F.lit(1)).alias(_MULT))
             )
             joined = pre.join(mult, pre[_REF] == mult["__cid"], "left")
             m = F.coalesce(F.col(_MULT), F.lit(1))

@@ -2,21 +2,22 @@
 
 ``row_number() OVER (ORDER BY ...)`` with no partition moves every row into
 one task.  Here the rows are range-partitioned and sorted by the ordering,
-frozen with a reliable checkpoint so that both passes below see the same
+frozen with a reliable checkpoint so that every later pass sees the same
 partitions, and numbered as
 
     key = (rows in all earlier partitions) + (position inside the partition) + 1.
 
-The per-partition counts form a table with one row per partition, so its size
-is bounded by the partition count and it is safe to broadcast.  The only full
-shuffle is the range exchange that any global ordering needs.
+The per-partition counts (one row per partition, so bounded by the partition
+count) are brought to the driver and joined back as a small local table.
+The only full shuffle is the range exchange that any global ordering needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # monotonically_increasing_id puts the partition index above bit 33 and the
@@ -48,17 +49,11 @@ def number_rows(
         .withColumn("__pos", mid.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
         .drop("__mid")
     )
-    offsets = (
-        positioned.groupBy("__part")
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .withColumn(
-            "__offset",
-            F.coalesce(
-                F.sum("__rows").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("__part", "__offset")
+    # One row per non-empty partition: a result bounded by the partition count.
+    counts = sorted(tuple(r) for r in positioned.groupBy("__part").count().collect())
+    starts = [0, *accumulate(n for _, n in counts)][:-1]
+    offsets = spark.createDataFrame(
+        [(p, s) for (p, _), s in zip(counts, starts)], "__part long, __offset long"
     )
     numbered = positioned.join(F.broadcast(offsets), "__part").withColumn(
         key_name, (F.col("__offset") + F.col("__pos") + 1).cast("long")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key, resolve_gender
 from strata.operators import number_rows
+from strata.operators.broadcast import broadcast_if_small
 from strata.plans.silver import (
     SILVER_CATEGORIES_SQL,
     SILVER_CUSTOMERS_SQL,
@@ -110,7 +111,8 @@ def lookup_products(sales: DataFrame, dim_prod: DataFrame) -> DataFrame:
     """Attach ``product_key`` to each sales line; every current row of the
     product number matches, none gives NULL."""
     keyed = sales.withColumn("__product", match_key(c("sls_prd_key")))
-    return keyed.join(product_lookup(dim_prod), "__product", "left").drop("__product")
+    lookup = broadcast_if_small(product_lookup(dim_prod))
+    return keyed.join(lookup, "__product", "left").drop("__product")
 
 
 def fact_sales(sales: DataFrame, dim_prod: DataFrame, customers: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, customers: DataFrame) -> D
     only ``customer_id`` and its multiplicity are used, so the fact need not
     wait for the customer keys.  Several matches multiply the line.
     """
-    ids = customers.select(c("customer_id").alias("__customer"))
+    ids = broadcast_if_small(customers.select(c("customer_id").alias("__customer")))
     joined = lookup_products(sales, dim_prod).join(ids, c("sls_cust_id") == c("__customer"), "left")
     return joined.select(
         c("sls_ord_num").alias("order_number"),
@@ -143,8 +145,8 @@ def sales_star(fact: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> Dat
     with its ``product_key`` are joined; a NULL or unknown key leaves that
     dimension's attributes NULL.
     """
-    cust = dim_cust.withColumnRenamed("customer_id", "__customer")
-    prod = dim_prod.withColumnRenamed("product_key", "__product")
+    cust = broadcast_if_small(dim_cust.withColumnRenamed("customer_id", "__customer"), row_bytes=256)
+    prod = broadcast_if_small(dim_prod.withColumnRenamed("product_key", "__product"), row_bytes=256)
     star = fact.join(cust, fact["customer_id"] == cust["__customer"], "left").join(
         prod, fact["product_key"] == prod["__product"], "left"
     )
