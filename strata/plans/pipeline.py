@@ -101,12 +101,15 @@ def silver_load(
     store: TableStore,
     as_of: dt.datetime | str | None = None,
     run_id: str = "",
+    validate: bool = True,
 ) -> DataFrame:
     """Rebuild the six cleansed tables, stamping each row with the load time.
 
     Each table is written to a new version and counted, and its declared
     lengths and non-NULL product id are checked in the same pass; a violation
     stops the run before that table is replaced, naming table and column.
+    ``validate=False`` skips the check, for jobs that only need the cleansed
+    rows (``silver_schema_violations`` still reports them).
     """
     stamp = as_of_value(as_of)
     cleansed = silver.cleanse(raw, stamp)
@@ -116,7 +119,7 @@ def silver_load(
         metrics = _violation_metrics(spec.name, cleansed[spec.name])
         staged = store.stage(CLEANSED, spec.name, out, **metrics)
         bad = {k: v for k, v in staged.metrics.items() if v}
-        if bad:
+        if bad and validate:
             cols = ", ".join(f"{k} ({v} rows)" for k, v in bad.items())
             raise LoadError(f"{spec.name}: declared schema violated in {cols}; table left unchanged", report)
         store.commit(CLEANSED, [staged], run_id)

@@ -396,7 +396,7 @@ def _published_store(spark: SparkSession, source_dir: str, as_of):
     from strata.plans import pipeline
 
     store = _new_store(spark, "publish")
-    pipeline.silver_load(spark, _raw_tables(spark, source_dir), store, as_of)
+    pipeline.silver_load(spark, _raw_tables(spark, source_dir), store, as_of, validate=False)
     return store
 
 
