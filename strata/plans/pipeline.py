@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from strata.sources import extract
 from strata.sources.store import TableStore
 
 RAW, CLEANSED, PUBLISHED, CUBE, QUARANTINE, STAGES = "raw", "cleansed", "published", "cube", "quarantine", "stages"
+STAGING = "staging"
 PUBLISHED_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 CUBE_TABLE = "sales_cube"
 
@@ -50,31 +52,42 @@ BRONZE_REPORT = "table_name string, lines_read bigint, rows_loaded bigint, rows_
 def bronze_load(
     spark: SparkSession, lines: DataFrame, store: TableStore, max_errors: int | None = 10, run_id: str = ""
 ) -> DataFrame:
-    """Load the six raw tables from extract lines, one table after another.
-
-    Rejected lines go to the quarantine first; a file with more than
-    ``max_errors`` rejects (None: no limit) stops the run before its table is
-    replaced, leaving earlier tables loaded.  Returns lines read, rows loaded
+    """Load the six raw tables from extract lines.
+
+    The input is read once: every line is validated under its table's rules
+    and the split lines are staged partitioned by target table.  Rejected
+    lines go to the quarantine.  The tables are then written in order from
+    their own partitions; a file with more than ``max_errors`` rejects (None:
+    no limit) stops the run before its table is replaced, and the tables
+    before it are committed and stay loaded.  Returns lines read, rows loaded
     and rows rejected per table.
     """
-    report = []
+    parsed = store.stage(STAGING, "extract_lines", extract.parse_all(lines), partition_by=["table_name"])
+    staged_lines = store.read_staged(STAGING, parsed)
+    rejects = staged_lines.where(F.col("reason").isNotNull()).select(
+        "table_name", "source_file", "line_no", "line", "reason"
+    )
+    store.commit(QUARANTINE, [store.stage(QUARANTINE, "extract_rejects", rejects)], run_id)
+    # One row per (table, file): a small result.
+    per_file = store.read(QUARANTINE, "extract_rejects").groupBy("table_name", "source_file").count().collect()
+    rejected = {spec.name: 0 for spec in RAW_TABLES}
+    worst: dict[str, tuple[str, int]] = {}
+    for r in per_file:
+        rejected[r.table_name] += r["count"]
+        if r["count"] > worst.get(r.table_name, ("", -1))[1]:
+            worst[r.table_name] = (r.source_file, r["count"])
+
+    report, staged = [], []
     for spec in RAW_TABLES:
-        parsed = extract.parse_lines(lines, spec)
-        staged_rejects = store.stage(QUARANTINE, spec.name, extract.rejected_lines(parsed))
-        store.commit(QUARANTINE, [staged_rejects], run_id)
-        rejected = staged_rejects.row_count
-        if max_errors is not None and rejected > max_errors:
-            per_file = store.read(QUARANTINE, spec.name).groupBy("source_file").count()
-            worst = per_file.orderBy(F.desc("count")).first()
-            if worst is not None and worst["count"] > max_errors:
-                raise LoadError(
-                    f"{worst['source_file']}: {worst['count']} rejected lines exceed {max_errors}; "
-                    f"{spec.name} left unchanged",
-                    report,
-                )
-        staged = store.stage(RAW, spec.name, extract.accepted_rows(parsed, spec))
-        store.commit(RAW, [staged], run_id)
-        report.append((spec.name, staged.row_count + rejected, staged.row_count, rejected))
+        file, count = worst.get(spec.name, ("", 0))
+        if max_errors is not None and count > max_errors:
+            if staged:
+                store.commit(RAW, staged, run_id)
+            raise LoadError(f"{file}: {count} rejected lines exceed {max_errors}; {spec.name} left unchanged", report)
+        table = store.stage(RAW, spec.name, extract.typed_rows(staged_lines, spec))
+        staged.append(table)
+        report.append((spec.name, table.row_count + rejected[spec.name], table.row_count, rejected[spec.name]))
+    store.commit(RAW, staged, run_id)
     return _report(spark, report, BRONZE_REPORT)
 
 
@@ -113,18 +126,20 @@ def silver_load(
     """
     stamp = as_of_value(as_of)
     cleansed = silver.cleanse(raw, stamp)
-    report = []
+    report, committed = [], []
     for spec in RAW_TABLES:
         out = cleansed[spec.name].withColumn("dwh_create_date", as_of_column(stamp))
         metrics = _violation_metrics(spec.name, cleansed[spec.name])
         staged = store.stage(CLEANSED, spec.name, out, **metrics)
         bad = {k: v for k, v in staged.metrics.items() if v}
         if bad and validate:
+            if committed:
+                store.commit(CLEANSED, committed, run_id)
             cols = ", ".join(f"{k} ({v} rows)" for k, v in bad.items())
             raise LoadError(f"{spec.name}: declared schema violated in {cols}; table left unchanged", report)
-        store.commit(CLEANSED, [staged], run_id)
-        rows_in = raw[spec.name].count()
-        report.append((spec.name, rows_in, staged.row_count))
+        committed.append(staged)
+        report.append((spec.name, raw[spec.name].count(), staged.row_count))
+    store.commit(CLEANSED, committed, run_id)
     return _report(spark, report, SILVER_REPORT)
 
 

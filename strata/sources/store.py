@@ -57,7 +57,9 @@ class TableStore:
 
     # -- writing ------------------------------------------------------------
 
-    def stage(self, layer: str, table: str, df: DataFrame, **metrics) -> StagedWrite:
+    def stage(
+        self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None, **metrics
+    ) -> StagedWrite:
         """Write ``df`` to a new version folder and count it in the same pass.
 
         ``metrics`` are extra aggregate columns evaluated during the write
@@ -67,10 +69,17 @@ class TableStore:
         version = _new_version()
         obs = Observation(f"stage_{table}_{version}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("__rows"), *[c.alias(n) for n, c in metrics.items()])
-        observed.write.mode("errorifexists").parquet(f"{self._table_dir(layer, table)}/{version}")
+        writer = observed.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self._table_dir(layer, table)}/{version}")
         values = obs.get
         return StagedWrite(table, version, int(values.pop("__rows")), values)
 
+    def read_staged(self, layer: str, staged: StagedWrite) -> DataFrame:
+        """Rows of a staged version, committed or not (for the job that wrote it)."""
+        return self.spark.read.parquet(f"{self._table_dir(layer, staged.table)}/{staged.version}")
+
     def commit(self, layer: str, staged: list[StagedWrite], run_id: str = "") -> None:
         """Make staged versions current, all in one commit record."""
         seq = _new_version()
