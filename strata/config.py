@@ -32,13 +32,13 @@ def as_of_column(as_of: dt.datetime | dt.date | str | None) -> Column:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: jobs never fall back to a
-    machine-local folder.
+    Where that is unset, a folder in the session's warehouse, which executors share too.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-    spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
