@@ -26,7 +26,8 @@ LEAST_ODDS = 2.0  # log odds from which a word counts as telling
 GRADES = 3
 STEPS = 600
 RATE = 0.3
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # letters and digits, and all beyond ASCII
+TOXIC = 0.25  # expected severity from which a document counts as toxic
 
 
 @dataclass
@@ -94,7 +95,7 @@ def fit_toxicity(labelled: DataFrame, limit: int = SAMPLE) -> ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, expected ``severity`` (0 to 3) and ``toxic`` (1 from 0.5 on) of every document, without a shuffle.
+    """``doc_id``, expected ``severity`` (0 to 3) and ``toxic`` (1 from ``TOXIC`` on) of every document, without a shuffle.
 
     A null or empty text has the severity of one without telling words.
     """
@@ -103,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            words = Words(piece.column("text"))
+            words = Words(piece.column("text"), bare=True)
             hashes = words.hashes(lower=True)
             at = np.minimum(np.searchsorted(known[order], hashes), len(known) - 1)
             hit = np.flatnonzero(known[order][at] == hashes)
@@ -111,6 +112,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             pairs, counts = np.unique(doc * len(known) + order[at[hit]], return_counts=True)
             score = np.bincount(pairs // len(known), np.log1p(counts) * model.weights[pairs % len(known)], minlength=piece.num_rows)
             severity = model.expected(score)
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(severity), pa.array((severity >= 0.5).astype(np.int32))], names=["doc_id", "severity", "toxic"])
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(severity), pa.array((severity >= TOXIC).astype(np.int32))], names=["doc_id", "severity", "toxic"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, severity double, toxic int")

@@ -22,6 +22,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+# For words without punctuation: all ASCII characters but letters and digits part them.
+_IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -48,9 +50,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of several texts: byte spans, and which words belong to which text."""
+    """The words of several texts: byte spans, and which words belong to which text.
 
-    def __init__(self, texts: pa.Array):
+    With ``bare``, ASCII punctuation parts words as white space does.
+    """
+
+    def __init__(self, texts: pa.Array, bare: bool = False):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
@@ -59,7 +64,7 @@ class Words:
         data = np.frombuffer(body, np.uint8) if body is not None and body.size else np.zeros(0, np.uint8)
         self.data = data[offsets[0] : offsets[-1]]
         self.text_start = offsets - offsets[0]
-        word = ~_IS_SPACE[self.data]
+        word = ~(_IS_MARK if bare else _IS_SPACE)[self.data]
         begins = word.copy()
         begins[1:] &= ~word[:-1]
         ends = word.copy()
