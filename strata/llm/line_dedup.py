@@ -46,6 +46,30 @@ def _levels(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(str(level.get(b, 0)) for b in range(BUCKETS))), ",").cast("array<int>")
 
 
+def _candidates(later: DataFrame, earlier: DataFrame, similar: float) -> DataFrame:
+    """Pairs (``x``, earlier ``y``) with a common prefix token that may be similar by length and by the places of the token."""
+    a, b = later.alias("a"), earlier.alias("b")
+    needed = F.ceil((F.col("a.size") + F.col("b.size")) * (similar / (1 + similar)) - 1e-9)
+    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    fits = (F.col("a.size") >= F.col("b.size") * similar) & (F.col("b.size") >= F.col("a.size") * similar) & (left >= needed)
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.at") > F.col("b.at")) & fits)
+    return pairs.select(F.col("a.line").alias("x"), F.col("b.line").alias("y")).distinct()
+
+
+def _similar_earlier(docs: DataFrame, kinds: DataFrame, pairs: DataFrame, similar: float) -> DataFrame:
+    """Those ``x`` (as ``line``) whose tokens, read again from their first occurrence, are similar to a ``y``'s."""
+    pairs = written(pairs, "line_pairs")
+    near = kinds.select("line", "at.doc_id", "at.line_no").join(pairs.select(F.col("x").alias("line")).union(pairs.select("y")).distinct(), "line", "left_semi")
+    near = written(near, "near_lines")
+    ids = near.select("doc_id").distinct()
+    ids = F.broadcast(ids) if near.count() <= BROADCAST_IDS else ids
+    tokens = written(_lines(docs.join(ids, "doc_id", "left_semi")).join(near, ["doc_id", "line_no"]).select("line", "tokens"), "near_tokens")
+    for side in ("x", "y"):
+        pairs = pairs.join(tokens.select(F.col("line").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
+    both = F.size(F.array_intersect("tokens_x", "tokens_y"))
+    return pairs.where(both >= similar * (F.size("tokens_x") + F.size("tokens_y") - both)).select(F.col("x").alias("line")).distinct()
+
+
 def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """Lines (``doc_id``, ``line_no`` from 0) to which an earlier line is similar.
 
@@ -60,23 +84,12 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     found = written(ranked.select("doc_id", "line_no", F.xxhash64("ranked").alias("line"), size.alias("size"), first.alias("first")), "lines").where("size > 0")
     kinds = written(found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.first("size").alias("size"), F.first("first").alias("first")), "distinct_lines")
 
-    rows = kinds.select("line", "size", F.posexplode("first").alias("place", "token"))
-    a, b = rows.alias("a"), rows.alias("b")
-    needed = F.ceil((F.col("a.size") + F.col("b.size")) * (similar / (1 + similar)) - 1e-9)
-    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line") < F.col("b.line")) & (F.col("a.size") >= F.col("b.size") * similar) & (F.col("b.size") >= F.col("a.size") * similar) & (left >= needed))
-    pairs = written(pairs.select(F.col("a.line").alias("x"), F.col("b.line").alias("y")).distinct(), "line_pairs")
-
-    near = kinds.select("line", "at").join(pairs.select(F.col("x").alias("line")).union(pairs.select("y")).distinct(), "line", "left_semi")
-    near = written(near.select("line", "at.doc_id", "at.line_no", "at"), "near_lines")
-    ids = near.select("doc_id").distinct()
-    ids = F.broadcast(ids) if near.count() <= BROADCAST_IDS else ids
-    tokens = written(_lines(docs.join(ids, "doc_id", "left_semi")).join(near, ["doc_id", "line_no"]).select("line", "at", "tokens"), "near_tokens")
-    for side in ("x", "y"):
-        pairs = pairs.join(tokens.select(F.col("line").alias(side), F.col("at").alias(f"at_{side}"), F.col("tokens").alias(f"tokens_{side}")), side)
-    both = F.size(F.array_intersect("tokens_x", "tokens_y"))
-    linked = pairs.where(both >= similar * (F.size("tokens_x") + F.size("tokens_y") - both))
-    later = linked.select(F.when(F.col("at_x") < F.col("at_y"), F.col("y")).otherwise(F.col("x")).alias("line")).distinct()
+    rows = kinds.select("line", "at", "size", F.posexplode("first").alias("place", "token"))
+    # First against the earliest line of each place that a shared token takes: that settles most members of a large group.
+    heads = rows.groupBy("token", "place").agg(F.min(F.struct("at", "line", "size")).alias("head")).select("token", "place", "head.*")
+    settled = written(_similar_earlier(docs, kinds, _candidates(rows, heads, similar), similar), "settled_lines")
+    others = _candidates(rows.join(settled, "line", "left_anti"), rows, similar)
+    later = settled.union(_similar_earlier(docs, kinds, others, similar)).distinct()
 
     verdict = kinds.select("line", "at").join(later.withColumn("again", F.lit(True)), "line", "left")
     return found.select("doc_id", "line_no", "line").join(verdict, "line").where("again or struct(doc_id, line_no) != at").select("doc_id", "line_no")

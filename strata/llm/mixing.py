@@ -114,12 +114,15 @@ class Plan:
         out = []
         for copy in range(-(-int(self.quotas[s]) // total)):
             draw = copy * total + permuted(blocks, total, s * 1000 + copy)
-            for block, at in zip(blocks[draw < self.quotas[s]].tolist(), draw[draw < self.quotas[s]].tolist(), strict=True):
-                width = int(self.last_words[s]) if at == self.quotas[s] - 1 else self.block
-                a, b = max(start, block * self.block), min(start + size, block * self.block + width)
-                if b > a:
-                    place = int(mix(np.array([(s << 40) + at], np.uint64))[0] >> np.uint64(1))
-                    out.append({"shard": int(np.searchsorted(self.bounds[:, s], at, side="right")), "place": place, "copy": copy, "first": a - start, "words": b - a})
+            taken = draw < self.quotas[s]
+            draw, block = draw[taken], blocks[taken]
+            width = np.where(draw == self.quotas[s] - 1, self.last_words[s], self.block)
+            first = np.maximum(start, block * self.block)
+            words = np.minimum(start + size, block * self.block + width) - first
+            place = (mix((draw + (s << 40)).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+            shard = np.searchsorted(self.bounds[:, s], draw, side="right")
+            rows = zip(shard.tolist(), place.tolist(), (first - start).tolist(), words.tolist(), strict=True)
+            out += [{"shard": k, "place": at, "copy": copy, "first": a, "words": n} for k, at, a, n in rows if n > 0]
         return out
 
 
@@ -154,6 +157,8 @@ def mix_plan(docs: DataFrame, block: int = BLOCK_WORDS, shard_words: int = SHARD
                 names=["doc_id", "size", "source_size", "target", "pieces"],
             )
 
+    # The rows are short but the work on them isn't: keep it from being merged into few tasks.
+    placed = placed.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
     return placed.mapInArrow(run, f"doc_id long, size long, source_size long, target double, pieces {PIECES}")
 
 
