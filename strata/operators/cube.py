@@ -22,6 +22,7 @@ repeats a line.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -149,11 +150,15 @@ class SalesCube:
         aggs = [F.sum(F.col(x) if weight is None else F.col(x) * weight).alias(x) for x in measures]
         if grouping_sets is None:
             return joined.groupBy(*by).agg(*aggs).select(*by, *measures)
-        sets = [[F.col(a) for a in s] for s in grouping_sets]
-        flags = [(F.grouping(a) == 1).alias(f"{a}_total") for a in by]
-        return joined.groupingSets(sets, *by).agg(*aggs, *flags).select(
-            *by, *[f"{a}_total" for a in by], *measures
-        )
+        columns = [*by, *[f"{a}_total" for a in by], *measures]
+        parts = []
+        if sets := [[F.col(a) for a in s] for s in grouping_sets if s]:
+            flags = [(F.grouping(a) == 1).alias(f"{a}_total") for a in by]
+            parts.append(joined.groupingSets(sets, *by).agg(*aggs, *flags).select(columns))
+        if any(not s for s in grouping_sets):  # a plain total has its row even when nothing was sold
+            nulls = {a: F.lit(None).cast(joined.schema[a].dataType) for a in by}
+            parts.append(joined.agg(*aggs).withColumns(nulls | {f"{a}_total": F.lit(True) for a in by}).select(columns))
+        return reduce(DataFrame.unionAll, parts)
 
 
 def dimension_members(dim: DataFrame, attr: str) -> DataFrame:

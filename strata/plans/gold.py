@@ -14,14 +14,6 @@ from pyspark.sql import functions as F
 from strata.functions import match_key, resolve_gender
 from strata.operators import number_rows
 from strata.operators.broadcast import broadcast_if_small
-from strata.plans.silver import (
-    SILVER_CATEGORIES_SQL,
-    SILVER_CUSTOMERS_SQL,
-    SILVER_DEMOGRAPHICS_SQL,
-    SILVER_LOCATIONS_SQL,
-    SILVER_PRODUCTS_SQL,
-    SILVER_SALES_SQL,
-)
 from strata.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 
 c = F.col
@@ -161,76 +153,3 @@ def build_gold(cleansed: dict[str, DataFrame]) -> dict[str, DataFrame]:
     d_prod = dim_products(cleansed["crm_prd_info"], cleansed["erp_px_cat_g1v2"])
     fact = fact_sales(cleansed["crm_sales_details"], d_prod, d_cust)
     return {"dim_customers": d_cust, "dim_products": d_prod, "fact_sales": fact}
-
-
-# -- Reference SQL ---------------------------------------------------------------
-# The published objects stated in plain SQL (DuckDB dialect) over the raw
-# tables, with global row_number windows for the keys; tests compare the
-# DataFrame plans with them.
-
-ENRICHED_CUSTOMERS_SQL = f"""
-SELECT c.*, d.bdate, d.gen AS erp_gen, l.cntry
-FROM ({SILVER_CUSTOMERS_SQL}) AS c
-LEFT JOIN ({SILVER_DEMOGRAPHICS_SQL}) AS d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
-LEFT JOIN ({SILVER_LOCATIONS_SQL}) AS l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))
-"""
-
-DIM_CUSTOMERS_SQL = f"""
-SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, birthdate NULLS FIRST,
-                                   gender NULLS FIRST, country NULLS FIRST) AS customer_key, *
-FROM (
-    SELECT cst_id AS customer_id, cst_key AS customer_number, cst_firstname AS first_name,
-           cst_lastname AS last_name, cntry AS country, cst_marital_status AS marital_status,
-           CASE WHEN cst_gndr != 'n/a' THEN cst_gndr ELSE coalesce(erp_gen, 'n/a') END AS gender,
-           bdate AS birthdate, cst_create_date AS create_date
-    FROM ({ENRICHED_CUSTOMERS_SQL}) AS e
-) AS rows_
-"""
-
-ENRICHED_PRODUCTS_SQL = f"""
-SELECT p.*, k.cat, k.subcat, k.maintenance
-FROM ({SILVER_PRODUCTS_SQL}) AS p
-LEFT JOIN ({SILVER_CATEGORIES_SQL}) AS k ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(k.id, ' '))
-WHERE p.prd_end_dt IS NULL
-"""
-
-DIM_PRODUCTS_SQL = f"""
-SELECT row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST, product_id NULLS FIRST,
-                                   category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST)
-           AS product_key, *
-FROM (
-    SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name, cat_id AS category_id,
-           cat AS category, subcat AS subcategory, maintenance, prd_cost AS cost, prd_line AS product_line,
-           prd_start_dt AS start_date
-    FROM ({ENRICHED_PRODUCTS_SQL}) AS e
-) AS rows_
-"""
-
-FACT_SALES_SQL = f"""
-SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_id,
-       s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-       s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-FROM ({SILVER_SALES_SQL}) AS s
-LEFT JOIN ({DIM_PRODUCTS_SQL}) AS p ON upper(rtrim(p.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
-LEFT JOIN ({DIM_CUSTOMERS_SQL}) AS c ON c.customer_id = s.sls_cust_id
-"""
-
-SALES_STAR_SQL = f"""
-WITH dim_customers AS ({DIM_CUSTOMERS_SQL}),
-     dim_products AS ({DIM_PRODUCTS_SQL}),
-     fact_sales AS (
-         SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_id,
-                s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-                s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-         FROM ({SILVER_SALES_SQL}) AS s
-         LEFT JOIN dim_products AS p ON upper(rtrim(p.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
-         LEFT JOIN dim_customers AS c ON c.customer_id = s.sls_cust_id)
-SELECT f.*,
-       c.customer_key, c.customer_number, c.first_name, c.last_name, c.country, c.marital_status,
-       c.gender, c.birthdate, c.create_date,
-       p.product_id, p.product_number, p.product_name, p.category_id, p.category, p.subcategory,
-       p.maintenance, p.cost, p.product_line, p.start_date
-FROM fact_sales AS f
-LEFT JOIN dim_customers AS c ON c.customer_id = f.customer_id
-LEFT JOIN dim_products AS p ON p.product_key = f.product_key
-"""

@@ -10,8 +10,8 @@ or doubled load; tables committed earlier stay as they are.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +62,8 @@ def bronze_load(
     before it are committed and stay loaded.  Returns lines read, rows loaded
     and rows rejected per table.
     """
-    parsed = store.stage(STAGING, "extract_lines", extract.parse_all(lines), partition_by=["table_name"])
-    staged_lines = store.read_staged(STAGING, parsed)
+    parsed = extract.parse_all(lines)
+    staged_lines = store.read_staged(STAGING, store.stage(STAGING, "extract_lines", parsed, partition_by=["table_name"]), parsed.schema)
     rejects = staged_lines.where(F.col("reason").isNotNull()).select(
         "table_name", "source_file", "line_no", "line", "reason"
     )
@@ -77,17 +77,14 @@ def bronze_load(
         if r["count"] > worst.get(r.table_name, ("", -1))[1]:
             worst[r.table_name] = (r.source_file, r["count"])
 
-    report, staged = [], []
+    report = []
     for spec in RAW_TABLES:
         file, count = worst.get(spec.name, ("", 0))
         if max_errors is not None and count > max_errors:
-            if staged:
-                store.commit(RAW, staged, run_id)
             raise LoadError(f"{file}: {count} rejected lines exceed {max_errors}; {spec.name} left unchanged", report)
         table = store.stage(RAW, spec.name, extract.typed_rows(staged_lines, spec))
-        staged.append(table)
+        store.commit(RAW, [table], run_id)  # at once, so that a later stop leaves it loaded
         report.append((spec.name, table.row_count + rejected[spec.name], table.row_count, rejected[spec.name]))
-    store.commit(RAW, staged, run_id)
     return _report(spark, report, BRONZE_REPORT)
 
 
@@ -126,20 +123,17 @@ def silver_load(
     """
     stamp = as_of_value(as_of)
     cleansed = silver.cleanse(raw, stamp)
-    report, committed = [], []
+    report = []
     for spec in RAW_TABLES:
         out = cleansed[spec.name].withColumn("dwh_create_date", as_of_column(stamp))
         metrics = _violation_metrics(spec.name, cleansed[spec.name])
         staged = store.stage(CLEANSED, spec.name, out, **metrics)
         bad = {k: v for k, v in staged.metrics.items() if v}
         if bad and validate:
-            if committed:
-                store.commit(CLEANSED, committed, run_id)
             cols = ", ".join(f"{k} ({v} rows)" for k, v in bad.items())
             raise LoadError(f"{spec.name}: declared schema violated in {cols}; table left unchanged", report)
-        committed.append(staged)
+        store.commit(CLEANSED, [staged], run_id)  # at once, so that a later stop leaves it loaded
         report.append((spec.name, raw[spec.name].count(), staged.row_count))
-    store.commit(CLEANSED, committed, run_id)
     return _report(spark, report, SILVER_REPORT)
 
 
@@ -219,13 +213,12 @@ def warehouse_refresh(
 
     Stages run in order (raw, cleansed, published, cube), each reading only
     what the previous one committed.  A completed stage records its row
-    counts under ``run_id`` (default: the load time); rerunning with the same
-    ``run_id`` after a stop skips the completed stages and redoes the rest,
+    counts under ``run_id``; naming the same ``run_id`` after a stop skips the completed stages and redoes the rest,
     so a restart reproduces the same tables and report.  ``stop_after`` ends
     the run after the named stage, as an operator would between stages.
     """
     stamp = as_of_value(as_of)
-    run = run_id or stamp.isoformat()
+    run = run_id or uuid.uuid4().hex  # an unnamed run never takes over from another
     store = TableStore(spark, warehouse_dir)
     done = _completed_stages(store, run)
     report: list[tuple] = []
@@ -285,70 +278,8 @@ def append_load(store: TableStore, table: str, df: DataFrame, times: int = 1) ->
     columns by name, as the per-table loaders do; each run adds a copy."""
     for _ in range(times):
         store.append(CLEANSED, table, df)
-    return store.read_appended(CLEANSED, table)
-
-
-# -- Reference SQL ---------------------------------------------------------------
-# The jobs' reports (and stored rows) stated in plain SQL (DuckDB dialect) over
-# the raw tables or ``extract_lines``, with the reporting date 2025-01-01.
-
-_SILVER_SQL = {
-    "crm_cust_info": silver.SILVER_CUSTOMERS_SQL,
-    "crm_prd_info": silver.SILVER_PRODUCTS_SQL,
-    "crm_sales_details": silver.SILVER_SALES_SQL,
-    "erp_cust_az12": silver.SILVER_DEMOGRAPHICS_SQL,
-    "erp_loc_a101": silver.SILVER_LOCATIONS_SQL,
-    "erp_px_cat_g1v2": silver.SILVER_CATEGORIES_SQL,
-}
-_GOLD_SQL = {
-    "dim_customers": gold.DIM_CUSTOMERS_SQL,
-    "dim_products": gold.DIM_PRODUCTS_SQL,
-    "fact_sales": gold.FACT_SALES_SQL,
-}
-
-BRONZE_LOAD_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t.name}' AS table_name, count(*) AS lines_read, count(*) FILTER (WHERE reason IS NULL) AS rows_loaded, "
-    f"count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected FROM ({extract.parse_lines_sql(t)}) AS p"
-    for t in RAW_TABLES
-)
-
-SILVER_LOAD_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_in, "
-    f"(SELECT count(*) FROM ({sql}) AS s) AS rows_out"
-    for name, sql in _SILVER_SQL.items()
-)
-
-GOLD_PUBLISH_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS object_name, count(*) AS row_count FROM ({sql}) AS g" for name, sql in _GOLD_SQL.items()
-)
-
-CUBE_MATERIALIZE_SQL = f"""
-SELECT product_key, customer_id, {", ".join(f"CAST(sum({m}) AS BIGINT) AS {m}" for m in MEASURES)}
-FROM ({gold.FACT_SALES_SQL}) AS f GROUP BY product_key, customer_id
-"""
+    return store.read(CLEANSED, table)
+
 
 # The raw tables are the accepted extract rows: CTEs named after them shadow
 # the given tables, so every layer's SQL runs over the parsed extract.
-WAREHOUSE_REFRESH_SQL = (
-    "WITH "
-    + ",\n".join(f"{t.name} AS ({extract.accepted_rows_sql(t)})" for t in RAW_TABLES)
-    + "\n"
-    + "\nUNION ALL\n".join(
-        [f"SELECT 'raw' AS stage, '{t.name}' AS table_name, count(*) AS row_count FROM {t.name}" for t in RAW_TABLES]
-        + [
-            f"SELECT 'cleansed' AS stage, '{n}' AS table_name, count(*) AS row_count FROM ({sql}) AS s"
-            for n, sql in _SILVER_SQL.items()
-        ]
-        + [
-            f"SELECT 'published' AS stage, '{n}' AS table_name, count(*) AS row_count FROM ({sql}) AS g"
-            for n, sql in _GOLD_SQL.items()
-        ]
-        + [f"SELECT 'cube' AS stage, 'sales_cube' AS table_name, count(*) AS row_count FROM ({CUBE_MATERIALIZE_SQL}) AS c"]
-    )
-)
-
-APPEND_LOAD_SQL = f"""
-SELECT * FROM ({silver.SILVER_DEMOGRAPHICS_SQL}) AS a
-UNION ALL
-SELECT * FROM ({silver.SILVER_DEMOGRAPHICS_SQL}) AS b
-"""

@@ -19,6 +19,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
@@ -76,9 +77,9 @@ class TableStore:
         values = obs.get
         return StagedWrite(table, version, int(values.pop("__rows")), values)
 
-    def read_staged(self, layer: str, staged: StagedWrite) -> DataFrame:
-        """Rows of a staged version, committed or not (for the job that wrote it)."""
-        return self.spark.read.parquet(f"{self._table_dir(layer, staged.table)}/{staged.version}")
+    def read_staged(self, layer: str, staged: StagedWrite, schema: StructType) -> DataFrame:
+        """Rows of a staged version, committed or not (for the job that wrote it); it may hold no file."""
+        return self.spark.read.schema(schema).parquet(f"{self._table_dir(layer, staged.table)}/{staged.version}")
 
     def commit(self, layer: str, staged: list[StagedWrite], run_id: str = "") -> None:
         """Make staged versions current, all in one commit record."""
@@ -93,24 +94,15 @@ class TableStore:
         self.commit(layer, [staged], run_id)
         return staged.row_count
 
-    def append(self, layer: str, table: str, df: DataFrame) -> int:
-        """Append rows to a table without replacing it, matching columns by name.
-
-        The appended files become visible only when the write job commits.
-        """
-        path = f"{self._table_dir(layer, table)}/appended"
-        try:
-            target_cols = self.spark.read.parquet(path).columns
-            df = df.select(*target_cols)
-        except Exception as e:  # the first append creates the table
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-        obs = Observation(f"append_{table}_{_new_version()}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-        return int(obs.get["rows"])
-
-    def read_appended(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._table_dir(layer, table)}/appended")
+    def append(self, layer: str, table: str, df: DataFrame, run_id: str = "") -> int:
+        """Add rows to a table, matching columns by name; readers see them from the commit on."""
+        version, rows, _ = self.current(layer).get(table, ("", 0, ""))
+        if version:
+            df = df.select(*self._rows(layer, table, version).columns)
+        staged = self.stage(layer, table, df)
+        whole = ",".join(v for v in (version, staged.version) if v)
+        self.commit(layer, [StagedWrite(table, whole, rows + staged.row_count, {})], run_id)
+        return staged.row_count
 
     # -- reading ------------------------------------------------------------
 
@@ -132,15 +124,19 @@ class TableStore:
                 return {}
             raise
 
+    def _rows(self, layer: str, table: str, version: str) -> DataFrame:
+        """Rows of a committed version: one folder, or several where rows were appended."""
+        return self.spark.read.parquet(*[f"{self._table_dir(layer, table)}/{v}" for v in version.split(",")])
+
     def read(self, layer: str, table: str) -> DataFrame:
         """The current version of a table."""
         versions = self.current(layer)
         if table not in versions:
             raise KeyError(f"{layer}.{table} has never been committed under {self.root}")
-        return self.spark.read.parquet(f"{self._table_dir(layer, table)}/{versions[table][0]}")
+        return self._rows(layer, table, versions[table][0])
 
     def read_layer(self, layer: str, tables: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
         """Current versions of all (or the named) tables of a layer."""
         versions = self.current(layer)
         names = list(tables) if tables is not None else list(versions)
-        return {t: self.spark.read.parquet(f"{self._table_dir(layer, t)}/{versions[t][0]}") for t in names}
+        return {t: self._rows(layer, t, versions[t][0]) for t in names}

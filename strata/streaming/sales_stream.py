@@ -68,8 +68,3 @@ def read_sales_rows(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_sales_rejects(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/rejects").select("source_file", "line_no", "line", "reason")
-
-
-# Reference SQL (DuckDB dialect) of the final streamed table: the accepted
-# sales lines of ``extract_lines`` with their line identity.
-SALES_EXTRACT_STREAM_SQL = extract.accepted_rows_sql(CRM_SALES_DETAILS, with_identity=True)
