@@ -11,7 +11,7 @@ Equal lines are merged before the join, so very common lines cost one row there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.storage import written
@@ -85,6 +85,8 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     kinds = written(found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.first("size").alias("size"), F.first("first").alias("first")), "distinct_lines")
 
     rows = kinds.select("line", "at", "size", F.posexplode("first").alias("place", "token"))
+    # Most tokens occur in one line only and can't bring two together.
+    rows = written(rows.withColumn("lines", F.count("*").over(Window.partitionBy("token"))).where("lines > 1").drop("lines"), "shared_tokens")
     # First against the earliest line of each place that a shared token takes: that settles most members of a large group.
     heads = rows.groupBy("token", "place").agg(F.min(F.struct("at", "line", "size")).alias("head")).select("token", "place", "head.*")
     settled = written(_similar_earlier(docs, kinds, _candidates(rows, heads, similar), similar), "settled_lines")
