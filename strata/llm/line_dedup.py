@@ -18,19 +18,20 @@ from strata.llm.storage import written
 
 WIDTH = 5
 SIMILAR = 0.75
-BLANK = r"[\x20\x09-\x0D]+"
+# White space besides the space itself.
+BLANKS = "\t\n\v\f\r"
 # Token counts are kept per hash bucket, so that their table has one size for any corpus.
 BUCKETS = 1 << 16
-# Documents whose lines are read again to verify candidates are broadcast up to this many ids.
-BROADCAST_IDS = 1_000_000
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``tokens``: hashes of its distinct runs of ``WIDTH`` words; none for a shorter line."""
-    # Each step is a column of its own, so that the lambda of the next one reads it instead of evaluating it anew.
-    hashed = lines.withColumn("line", F.transform(F.filter(F.split("line", BLANK), lambda w: w != ""), lambda w: F.xxhash64(w)))
-    run = F.transform("line", lambda w, i: F.when(i + WIDTH <= F.size("line"), F.xxhash64(w, *[F.get("line", i + k) for k in range(1, WIDTH)])))
-    return hashed.withColumn("tokens", F.array_distinct(F.array_compact(run))).drop("line")
+    # Splitting at one plain character avoids regular expressions; what empty words that leaves is taken out.
+    words = F.array_remove(F.split(F.translate("line", BLANKS, " " * len(BLANKS)), " "), "")
+    run = F.transform("line", lambda w, i: F.xxhash64(w, *[F.get("line", i + k) for k in range(1, WIDTH)]))
+    whole = F.slice(run, 1, F.greatest(F.size("line") - (WIDTH - 1), F.lit(0)))
+    # The words are a column of their own, so that the lambda reads them instead of splitting anew.
+    return lines.withColumn("line", words).withColumn("tokens", F.array_distinct(whole)).drop("line")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -39,11 +40,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _levels(lines: DataFrame) -> Column:
-    """How common tokens are, as an array of levels (a third of a power of two each) by bucket."""
-    # explode() would have the optimizer filter by the tokens' number first, and so work them out twice.
-    counts = lines.select(F.explode_outer("tokens").alias("token")).groupBy(F.shiftrightunsigned("token", 48).cast("int").alias("bucket")).count()
+    """How common tokens are, as an array by bucket of levels (a third of a power of two each) in the highest byte."""
+    counts = lines.select(F.explode("tokens").alias("token")).groupBy(F.shiftrightunsigned("token", 48).cast("int").alias("bucket")).count()
     level = {r["bucket"]: r["level"] for r in counts.select("bucket", (3 * F.log2("count")).cast("int").alias("level")).collect()}
-    return F.split(F.lit(",".join(str(level.get(b, 0)) for b in range(BUCKETS))), ",").cast("array<int>")
+    return F.split(F.lit(",".join(str(level.get(b, 0) << 56) for b in range(BUCKETS))), ",").cast("array<bigint>")
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, similar: float) -> DataFrame:
@@ -56,14 +56,11 @@ def _candidates(later: DataFrame, earlier: DataFrame, similar: float) -> DataFra
     return pairs.select(F.col("a.line").alias("x"), F.col("b.line").alias("y")).distinct()
 
 
-def _similar_earlier(docs: DataFrame, kinds: DataFrame, pairs: DataFrame, similar: float) -> DataFrame:
-    """Those ``x`` (as ``line``) whose tokens, read again from their first occurrence, are similar to a ``y``'s."""
+def _similar_earlier(kinds: DataFrame, lines: DataFrame, pairs: DataFrame, similar: float) -> DataFrame:
+    """Those ``x`` (as ``line``) whose tokens, read from their first occurrence, are similar to a ``y``'s."""
     pairs = written(pairs, "line_pairs")
     near = kinds.select("line", "at.doc_id", "at.line_no").join(pairs.select(F.col("x").alias("line")).union(pairs.select("y")).distinct(), "line", "left_semi")
-    near = written(near, "near_lines")
-    ids = near.select("doc_id").distinct()
-    ids = F.broadcast(ids) if near.count() <= BROADCAST_IDS else ids
-    tokens = written(_lines(docs.join(ids, "doc_id", "left_semi")).join(near, ["doc_id", "line_no"]).select("line", "tokens"), "near_tokens")
+    tokens = written(lines.join(near, ["line", "doc_id", "line_no"], "left_semi").select("line", "tokens"), "near_tokens")
     for side in ("x", "y"):
         pairs = pairs.join(tokens.select(F.col("line").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
     both = F.size(F.array_intersect("tokens_x", "tokens_y"))
@@ -75,23 +72,23 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     Lines are ordered by ``doc_id`` and place.  Those of fewer than five words never match.
     """
-    lines = _lines(docs)
-    levels = _levels(lines)
-    by_rarity = F.transform("tokens", lambda t: F.shiftleft(F.get(levels, F.shiftrightunsigned(t, 48).cast("int")).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(t, 8)))
-    ranked = lines.select("doc_id", "line_no", F.sort_array(by_rarity).alias("ranked"))
-    size = F.size("ranked")
-    first = F.slice("ranked", 1, (size - F.ceil(size * similar) + 1).cast("int"))
-    found = written(ranked.select("doc_id", "line_no", F.xxhash64("ranked").alias("line"), size.alias("size"), first.alias("first")), "lines").where("size > 0")
-    kinds = written(found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.first("size").alias("size"), F.first("first").alias("first")), "distinct_lines")
+    # Filtered only once written: a filter would be pushed below the columns and work out the words for every run.
+    found = written(_lines(docs).withColumn("line", F.xxhash64("tokens")), "lines").where("size(tokens) > 0")
+    levels = _levels(found)
+    by_rarity = F.transform("tokens", lambda t: F.get(levels, F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 8)))
+    size = F.size("tokens")
+    first = F.slice(F.sort_array(by_rarity), 1, (size - F.ceil(size * similar) + 1).cast("int"))
+    kinds = found.select("doc_id", "line_no", "line", size.alias("size"), first.alias("first")).groupBy("line")
+    kinds = written(kinds.agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.first("size").alias("size"), F.first("first").alias("first")), "distinct_lines")
 
     rows = kinds.select("line", "at", "size", F.posexplode("first").alias("place", "token"))
     # Most tokens occur in one line only and can't bring two together.
     rows = written(rows.withColumn("lines", F.count("*").over(Window.partitionBy("token"))).where("lines > 1").drop("lines"), "shared_tokens")
     # First against the earliest line of each place that a shared token takes: that settles most members of a large group.
     heads = rows.groupBy("token", "place").agg(F.min(F.struct("at", "line", "size")).alias("head")).select("token", "place", "head.*")
-    settled = written(_similar_earlier(docs, kinds, _candidates(rows, heads, similar), similar), "settled_lines")
+    settled = written(_similar_earlier(kinds, found, _candidates(rows, heads, similar), similar), "settled_lines")
     others = _candidates(rows.join(settled, "line", "left_anti"), rows, similar)
-    later = settled.union(_similar_earlier(docs, kinds, others, similar)).distinct()
+    later = settled.union(_similar_earlier(kinds, found, others, similar)).distinct()
 
     verdict = kinds.select("line", "at").join(later.withColumn("again", F.lit(True)), "line", "left")
     return found.select("doc_id", "line_no", "line").join(verdict, "line").where("again or struct(doc_id, line_no) != at").select("doc_id", "line_no")
