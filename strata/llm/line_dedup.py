@@ -11,6 +11,8 @@ Equal lines are merged before the join, so very common lines cost one row there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,24 +26,32 @@ BLANKS = "\t\n\v\f\r"
 BUCKETS = 1 << 16
 
 
-def line_tokens(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``tokens``: hashes of its distinct runs of ``WIDTH`` words; none for a shorter line."""
+def line_words(docs: DataFrame) -> DataFrame:
+    """Every line of ``docs`` as hashes of its words: ``doc_id``, ``line_no``, ``words``.
+
+    Words hash to 32 bits, so that the written table costs a fraction of the text: it repeats few values.
+    """
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Splitting at one plain character avoids regular expressions; what empty words that leaves is taken out.
     words = F.array_remove(F.split(F.translate("line", BLANKS, " " * len(BLANKS)), " "), "")
-    run = F.transform("line", lambda w, i: F.xxhash64(w, *[F.get("line", i + k) for k in range(1, WIDTH)]))
-    whole = F.slice(run, 1, F.greatest(F.size("line") - (WIDTH - 1), F.lit(0)))
-    # The words are a column of their own, so that the lambda reads them instead of splitting anew.
-    return lines.withColumn("line", words).withColumn("tokens", F.array_distinct(whole)).drop("line")
+    return lines.select("doc_id", "line_no", F.transform(words, lambda w: F.hash(w)).alias("words"))
+
 
+def _run(first: Column, at: Column) -> Column:
+    """The hash of the ``WIDTH`` words from place ``at``, whose first is ``first``."""
+    return F.xxhash64(first, *[F.get("words", at + k) for k in range(1, WIDTH)])
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with its tokens."""
-    return line_tokens(docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
+
+def _tokens(form: Callable[[Column], Column] = lambda token: token) -> Column:
+    """The distinct runs of ``WIDTH`` of a line's ``words``, each given the ``form``."""
+    runs = F.transform("words", lambda w, i: form(_run(w, i)))
+    return F.array_distinct(F.slice(runs, 1, F.greatest(F.size("words") - (WIDTH - 1), F.lit(0))))
 
 
 def _levels(lines: DataFrame) -> Column:
     """How common tokens are, as an array by bucket of levels (a third of a power of two each) in the highest byte."""
-    counts = lines.select(F.explode("tokens").alias("token")).groupBy(F.shiftrightunsigned("token", 48).cast("int").alias("bucket")).count()
+    runs = lines.select("words", F.posexplode("words").alias("i", "w")).where(F.col("i") + WIDTH <= F.size("words"))
+    counts = runs.groupBy(F.shiftrightunsigned(_run(F.col("w"), F.col("i")), 48).cast("int").alias("bucket")).count()
     level = {r["bucket"]: r["level"] for r in counts.select("bucket", (3 * F.log2("count")).cast("int").alias("level")).collect()}
     return F.split(F.lit(",".join(str(level.get(b, 0) << 56) for b in range(BUCKETS))), ",").cast("array<bigint>")
 
@@ -60,7 +70,7 @@ def _similar_earlier(kinds: DataFrame, lines: DataFrame, pairs: DataFrame, simil
     """Those ``x`` (as ``line``) whose tokens, read from their first occurrence, are similar to a ``y``'s."""
     pairs = written(pairs, "line_pairs")
     near = kinds.select("line", "at.doc_id", "at.line_no").join(pairs.select(F.col("x").alias("line")).union(pairs.select("y")).distinct(), "line", "left_semi")
-    tokens = written(lines.join(near, ["line", "doc_id", "line_no"], "left_semi").select("line", "tokens"), "near_tokens")
+    tokens = written(lines.join(near, ["line", "doc_id", "line_no"], "left_semi").select("line", _tokens().alias("tokens")), "near_tokens")
     for side in ("x", "y"):
         pairs = pairs.join(tokens.select(F.col("line").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
     both = F.size(F.array_intersect("tokens_x", "tokens_y"))
@@ -72,16 +82,16 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     Lines are ordered by ``doc_id`` and place.  Those of fewer than five words never match.
     """
-    # Filtered only once written: a filter would be pushed below the columns and work out the words for every run.
-    found = written(_lines(docs).withColumn("line", F.xxhash64("tokens")), "lines").where("size(tokens) > 0")
-    levels = _levels(found)
-    by_rarity = F.transform("tokens", lambda t: F.get(levels, F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 8)))
-    size = F.size("tokens")
-    first = F.slice(F.sort_array(by_rarity), 1, (size - F.ceil(size * similar) + 1).cast("int"))
-    kinds = found.select("doc_id", "line_no", "line", size.alias("size"), first.alias("first")).groupBy("line")
-    kinds = written(kinds.agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.first("size").alias("size"), F.first("first").alias("first")), "distinct_lines")
+    found = written(line_words(docs).withColumn("line", F.xxhash64("words")), "lines").where(F.size("words") >= WIDTH)
+    kinds = written(found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at")), "distinct_lines")
 
-    rows = kinds.select("line", "at", "size", F.posexplode("first").alias("place", "token"))
+    levels = _levels(found)
+    ranked = found.select("line", "doc_id", "line_no", _tokens(lambda t: F.get(levels, F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 8))).alias("ranked"))
+    size = F.size("ranked")
+    first = F.slice(F.sort_array("ranked"), 1, (size - F.ceil(size * similar) + 1).cast("int"))
+    heads = ranked.select("line", "doc_id", "line_no", size.alias("size"), first.alias("first")).join(kinds.select("line", "at.*"), ["line", "doc_id", "line_no"], "left_semi")
+    # A plain posexplode() would have the optimizer filter by the tokens' number first, and so work them out again.
+    rows = heads.select("line", F.struct("doc_id", "line_no").alias("at"), "size", F.posexplode_outer("first").alias("place", "token"))
     # Most tokens occur in one line only and can't bring two together.
     rows = written(rows.withColumn("lines", F.count("*").over(Window.partitionBy("token"))).where("lines > 1").drop("lines"), "shared_tokens")
     # First against the earliest line of each place that a shared token takes: that settles most members of a large group.
