@@ -24,6 +24,8 @@ SIMILAR = 0.75
 BLANKS = "\t\n\v\f\r"
 # Token counts are kept per hash bucket, so that their table has one size for any corpus.
 BUCKETS = 1 << 16
+# Places of lines to verify are broadcast up to this many (16 bytes each).
+BROADCAST_LINES = 1_000_000
 
 
 def line_words(docs: DataFrame) -> DataFrame:
@@ -63,18 +65,20 @@ def _candidates(later: DataFrame, earlier: DataFrame, similar: float) -> DataFra
     left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     fits = (F.col("a.size") >= F.col("b.size") * similar) & (F.col("b.size") >= F.col("a.size") * similar) & (left >= needed)
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.at") > F.col("b.at")) & fits)
-    return pairs.select(F.col("a.line").alias("x"), F.col("b.line").alias("y")).distinct()
+    return pairs.select(F.col("a.at").alias("x"), F.col("b.at").alias("y")).distinct()
 
 
-def _similar_earlier(kinds: DataFrame, lines: DataFrame, pairs: DataFrame, similar: float) -> DataFrame:
-    """Those ``x`` (as ``line``) whose tokens, read from their first occurrence, are similar to a ``y``'s."""
+def _similar_earlier(lines: DataFrame, pairs: DataFrame, similar: float) -> DataFrame:
+    """Those ``x`` (as ``at``) whose tokens are similar to a ``y``'s."""
     pairs = written(pairs, "line_pairs")
-    near = kinds.select("line", "at.doc_id", "at.line_no").join(pairs.select(F.col("x").alias("line")).union(pairs.select("y")).distinct(), "line", "left_semi")
-    tokens = written(lines.join(near, ["line", "doc_id", "line_no"], "left_semi").select("line", _tokens().alias("tokens")), "near_tokens")
+    near = written(pairs.select("x.*").union(pairs.select("y.*")).distinct(), "near_lines")
+    # Finds the words without a shuffle of all lines, as long as the few to be found are a small table.
+    near = F.broadcast(near) if near.count() <= BROADCAST_LINES else near
+    tokens = written(lines.join(near, ["doc_id", "line_no"], "left_semi").select(F.struct("doc_id", "line_no").alias("at"), _tokens().alias("tokens")), "near_tokens")
     for side in ("x", "y"):
-        pairs = pairs.join(tokens.select(F.col("line").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
+        pairs = pairs.join(tokens.select(F.col("at").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
     both = F.size(F.array_intersect("tokens_x", "tokens_y"))
-    return pairs.where(both >= similar * (F.size("tokens_x") + F.size("tokens_y") - both)).select(F.col("x").alias("line")).distinct()
+    return pairs.where(both >= similar * (F.size("tokens_x") + F.size("tokens_y") - both)).select(F.col("x").alias("at")).distinct()
 
 
 def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -89,18 +93,19 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     ranked = found.select("line", "doc_id", "line_no", _tokens(lambda t: F.get(levels, F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 8))).alias("ranked"))
     size = F.size("ranked")
     first = F.slice(F.sort_array("ranked"), 1, (size - F.ceil(size * similar) + 1).cast("int"))
-    heads = ranked.select("line", "doc_id", "line_no", size.alias("size"), first.alias("first")).join(kinds.select("line", "at.*"), ["line", "doc_id", "line_no"], "left_semi")
+    firsts = ranked.select("line", "doc_id", "line_no", size.alias("size"), first.alias("first")).join(kinds.select("line", "at.*"), ["line", "doc_id", "line_no"], "left_semi")
     # A plain posexplode() would have the optimizer filter by the tokens' number first, and so work them out again.
-    rows = heads.select("line", F.struct("doc_id", "line_no").alias("at"), "size", F.posexplode_outer("first").alias("place", "token"))
+    rows = firsts.select("doc_id", "line_no", "size", F.posexplode_outer("first").alias("place", "token"))
     # Most tokens occur in one line only and can't bring two together.
-    rows = written(rows.withColumn("lines", F.count("*").over(Window.partitionBy("token"))).where("lines > 1").drop("lines"), "shared_tokens")
+    rows = rows.withColumn("lines", F.count("*").over(Window.partitionBy("token"))).where("lines > 1")
+    rows = written(rows.select(F.struct("doc_id", "line_no").alias("at"), "size", "place", "token"), "shared_tokens")
     # First against the earliest line of each place that a shared token takes: that settles most members of a large group.
-    heads = rows.groupBy("token", "place").agg(F.min(F.struct("at", "line", "size")).alias("head")).select("token", "place", "head.*")
-    settled = written(_similar_earlier(kinds, found, _candidates(rows, heads, similar), similar), "settled_lines")
-    others = _candidates(rows.join(settled, "line", "left_anti"), rows, similar)
-    later = settled.union(_similar_earlier(kinds, found, others, similar)).distinct()
+    heads = rows.groupBy("token", "place").agg(F.min(F.struct("at", "size")).alias("head")).select("token", "place", "head.*")
+    settled = written(_similar_earlier(found, _candidates(rows, heads, similar), similar), "settled_lines")
+    others = _candidates(rows.join(settled, "at", "left_anti"), rows, similar)
+    later = settled.union(_similar_earlier(found, others, similar)).distinct()
 
-    verdict = kinds.select("line", "at").join(later.withColumn("again", F.lit(True)), "line", "left")
+    verdict = kinds.join(later.withColumn("again", F.lit(True)), "at", "left")
     return found.select("doc_id", "line_no", "line").join(verdict, "line").where("again or struct(doc_id, line_no) != at").select("doc_id", "line_no")
 
 
