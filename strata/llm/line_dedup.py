@@ -116,6 +116,10 @@ def dedup_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     document all of whose lines repeat earlier ones stays, with an empty text.
     """
     repeated = repeated_lines(docs.select("doc_id", "text"), similar).groupBy("doc_id").agg(F.array_sort(F.collect_list("line_no")).alias("removed_lines"))
+    repeated = written(repeated, "removed_lines")
+    # Leaves the texts where they are, as long as the lines to take out are a small table.
+    removed = repeated.agg(F.sum(F.size("removed_lines"))).first()[0] or 0
+    repeated = F.broadcast(repeated) if removed <= BROADCAST_LINES else repeated
     joined = docs.drop("removed_lines").join(repeated, "doc_id", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
     return joined.withColumn("text", F.when(F.size("removed_lines") > 0, kept).otherwise(F.col("text")))
