@@ -256,9 +256,10 @@ def dimension_key_check(dim_customers: DataFrame, dim_products: DataFrame) -> Da
 def cube_relationship_check(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Fact keys that are NULL or missing from their dimension, with fact row counts."""
     def offenders(name: str, key: str, dim: DataFrame) -> DataFrame:
+        # Counted before the join, so that a key with very many rows is one row there.
         # A left anti-join keeps NULL keys, which never match.
-        missing = fact.select(key).join(dim.select(key).distinct(), key, "left_anti")
-        return missing.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).select(
+        counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+        return counts.join(dim.select(key).distinct(), key, "left_anti").select(
             F.lit(name).alias("relationship"), c(key).cast("long").alias("key_value"), "row_count"
         )
 

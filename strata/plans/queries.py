@@ -128,6 +128,10 @@ def sales_star(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> Data
     return gold.sales_star(w.fact_sales, w.dim_customers, w.dim_products)
 
 
+def sales_by_order_year(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return reports.sales_by_order_year(sales_star(spark, source_dir, as_of))
+
+
 # -- checks and profiles ----------------------------------------------------------
 
 def bronze_customer_key_check(spark: SparkSession, source_dir: str) -> DataFrame:

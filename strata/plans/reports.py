@@ -113,6 +113,13 @@ def customer_sales_summary(cube: SalesCube) -> DataFrame:
     )
 
 
+def sales_by_order_year(star: DataFrame) -> DataFrame:
+    """Measures by calendar year of the order date and customer country; NULL is a member of its own in both."""
+    return star.groupBy(F.year("order_date").alias("order_year"), "country").agg(
+        *[F.sum(m).cast("bigint").alias(m) for m in MEASURES]
+    )
+
+
 def country_members(dim_customers: DataFrame) -> DataFrame:
     """Members of the customer country attribute in key order."""
     return dimension_members(dim_customers, "country")

@@ -95,3 +95,12 @@ def test_relationships(spark, folder):
     assert got == [("customer", None, 1), ("product", None, 1)]
     for name in ("product_validity_silver", "customer_fanout_check", "product_fanout_check", "dimension_key_check"):
         assert getattr(q, name)(spark, folder).count() == 0, name
+
+
+def test_sales_by_order_year(spark, folder):
+    """Order SO1 has two lines; SO2 and SO3 have no valid order date; SO5 names no customer."""
+    got = rows(q.sales_by_order_year(spark, folder, golden.AS_OF))
+    assert (2013, "Germany", 130, 3, 80) in got
+    assert (2013, None, 50, 1, 50) in got
+    assert {r[0] for r in got} == {None, 2013}
+    assert sum(r[3] for r in got) == sum(line[7] for line in golden.SALES)
