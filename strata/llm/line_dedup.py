@@ -7,6 +7,8 @@ filter), be about as long (length filter), and have enough tokens left after the
 one (positional filter).  What passes is verified by Jaccard similarity.
 
 Equal lines are merged before the join, so very common lines cost one row there.
+A line of fewer than five words has its whole word sequence as its only token: it
+is similar to equal lines alone, which merging finds without the join.
 """
 
 from __future__ import annotations
@@ -29,14 +31,16 @@ BROADCAST_LINES = 1_000_000
 
 
 def line_words(docs: DataFrame) -> DataFrame:
-    """Every line of ``docs`` as hashes of its words: ``doc_id``, ``line_no``, ``words``.
+    """Every line of ``docs`` as hashes of its words: ``doc_id``, ``line_no``, ``words``, and ``line``, one hash of them all.
 
     Words hash to 32 bits, so that the written table costs a fraction of the text: it repeats few values.
+    That is too little to tell lines of a single word apart, so ``line`` comes from the words themselves.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Splitting at one plain character avoids regular expressions; what empty words that leaves is taken out.
     words = F.array_remove(F.split(F.translate("line", BLANKS, " " * len(BLANKS)), " "), "")
-    return lines.select("doc_id", "line_no", F.transform(words, lambda w: F.hash(w)).alias("words"))
+    lines = lines.select("doc_id", "line_no", words.alias("words"))
+    return lines.select("doc_id", "line_no", F.transform("words", lambda w: F.hash(w)).alias("words"), F.xxhash64("words").alias("line"))
 
 
 def _run(first: Column, at: Column) -> Column:
@@ -84,13 +88,15 @@ def _similar_earlier(lines: DataFrame, pairs: DataFrame, similar: float) -> Data
 def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """Lines (``doc_id``, ``line_no`` from 0) to which an earlier line is similar.
 
-    Lines are ordered by ``doc_id`` and place.  Those of fewer than five words never match.
+    Lines are ordered by ``doc_id`` and place.  Those of fewer than five words match
+    equal lines only, and those without words never match.
     """
-    found = written(line_words(docs).withColumn("line", F.xxhash64("words")), "lines").where(F.size("words") >= WIDTH)
+    found = written(line_words(docs), "lines").where(F.size("words") > 0)
     kinds = written(found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at")), "distinct_lines")
 
-    levels = _levels(found)
-    ranked = found.select("line", "doc_id", "line_no", _tokens(lambda t: F.get(levels, F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 8))).alias("ranked"))
+    joined = found.where(F.size("words") >= WIDTH)
+    levels = _levels(joined)
+    ranked = joined.select("line", "doc_id", "line_no", _tokens(lambda t: F.get(levels, F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 8))).alias("ranked"))
     size = F.size("ranked")
     first = F.slice(F.sort_array("ranked"), 1, (size - F.ceil(size * similar) + 1).cast("int"))
     firsts = ranked.select("line", "doc_id", "line_no", size.alias("size"), first.alias("first")).join(kinds.select("line", "at.*"), ["line", "doc_id", "line_no"], "left_semi")
@@ -101,9 +107,9 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     rows = written(rows.select(F.struct("doc_id", "line_no").alias("at"), "size", "place", "token"), "shared_tokens")
     # First against the earliest line of each place that a shared token takes: that settles most members of a large group.
     heads = rows.groupBy("token", "place").agg(F.min(F.struct("at", "size")).alias("head")).select("token", "place", "head.*")
-    settled = written(_similar_earlier(found, _candidates(rows, heads, similar), similar), "settled_lines")
+    settled = written(_similar_earlier(joined, _candidates(rows, heads, similar), similar), "settled_lines")
     others = _candidates(rows.join(settled, "at", "left_anti"), rows, similar)
-    later = settled.union(_similar_earlier(found, others, similar)).distinct()
+    later = settled.union(_similar_earlier(joined, others, similar)).distinct()
 
     verdict = kinds.join(later.withColumn("again", F.lit(True)), "at", "left")
     return found.select("doc_id", "line_no", "line").join(verdict, "line").where("again or struct(doc_id, line_no) != at").select("doc_id", "line_no")

@@ -69,7 +69,7 @@ def test_near_duplicates_match_brute_force(docs, none):
 
 
 def test_line_dedup_matches_brute_force(docs, none):
-    lines = [(i, k, runs(line, lower=False)) for i, t in sorted(rows(docs, "text").items()) for k, line in enumerate((t or "").split("\n")) if len(line.split()) >= 5]
+    lines = [(i, k, runs(line, lower=False)) for i, t in sorted(rows(docs, "text").items()) for k, line in enumerate((t or "").split("\n")) if runs(line)]
     expected = {i: [] for i in rows(docs, "text")}
     for n, (i, k, own) in enumerate(lines):
         if any(len(own & other) >= 0.75 * len(own | other) for _, _, other in lines[:n]):
@@ -82,6 +82,12 @@ def test_line_dedup_matches_brute_force(docs, none):
     assert line_dedup.dedup_lines(none).count() == 0
 
 
+def test_line_dedup_removes_equal_short_lines(spark):
+    texts = {1: "Read more\n\nend", 2: "Read  more\nread more\n\nShare this page now", 3: "Share this page now\nend\nShare this page", 4: "end"}
+    found = line_dedup.dedup_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert rows(found, "removed_lines", "text") == {1: ([], texts[1]), 2: ([0], "read more\n\nShare this page now"), 3: ([0, 1], "Share this page"), 4: ([0], "")}
+
+
 def test_compression_rules(spark, none):
     rng = random.Random(2)
     texts = {0: " ".join(words(rng, 400)), 1: "again and again " * 300, 2: "".join(chr(rng.randrange(33, 0x2FFF)) for _ in range(4000)), 3: None, 4: "a b\na b\n\n\n|x| é", 5: " ".join("abcdefgh" + "xabcdefgh")}
