@@ -1,8 +1,9 @@
 """Quality rules: text that compresses too well repeats itself, text that hardly compresses is noise.
 
 zstandard ratios (compressed over plain bytes) of a whole document and of its
-fixed chunks must lie inside a band.  The ratio falls with length, so bands
-depend on it.  Simple counts come along, for rules of one's own.
+fixed chunks must lie inside a band.  Where chunks don't come out even, the last one
+is the text's final bytes and overlaps the one before, so that all of a text is judged.
+The ratio falls with length, so bands depend on it.  Simple counts come along, for rules of one's own.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ CHUNK = 4096
 # From so many bytes on: lowest and highest ratio of a whole document.
 BANDS = ((0, 0.0, 9.0), (256, 0.30, 0.95), (1024, 0.28, 0.80), (4096, 0.25, 0.72), (16384, 0.22, 0.70))
 CHUNK_BAND = (0.20, 0.75)
-# Chunks outside their band that a document may have, as a share of its chunks.
+# How much of a document may lie in chunks outside their band; what two chunks share counts with the first.
 BAD_CHUNKS = 1 / 3
 WINDOW = 8
 BLANK = " \t\n\v\f\r"
@@ -52,13 +53,17 @@ def repeated_lines(text: str) -> int:
 
 
 def ratios(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """Ratio of the whole text, share of chunks out of band, and the verdict; an empty text has ratio 1."""
+    """Ratio of the whole text, share of it in chunks out of band, and the verdict; an empty text has ratio 1.
+
+    A text shorter than a chunk is judged as a whole only.
+    """
     if not text:
         return 1.0, 0.0, True
     ratio = len(compressor.compress(text)) / len(text)
     low, high = next((low, high) for size, low, high in reversed(BANDS) if len(text) >= size)
-    full = [len(compressor.compress(text[i : i + CHUNK])) / CHUNK for i in range(0, len(text) - CHUNK + 1, CHUNK)]
-    bad = sum(not CHUNK_BAND[0] <= r <= CHUNK_BAND[1] for r in full) / max(len(full), 1)
+    ends = [min(i + CHUNK, len(text)) for i in range(0, len(text), CHUNK)] if len(text) >= CHUNK else []
+    chunks = [len(compressor.compress(text[end - CHUNK : end])) / CHUNK for end in ends]
+    bad = sum(end - start for start, end, r in zip([0, *ends], ends, chunks, strict=False) if not CHUNK_BAND[0] <= r <= CHUNK_BAND[1]) / len(text)
     return ratio, bad, low <= ratio <= high and bad <= BAD_CHUNKS
 
 

@@ -98,6 +98,16 @@ def test_compression_rules(spark, none):
     assert compression.compression_rules(none).count() == 0
 
 
+def test_compression_judges_the_end_of_a_text():
+    rng = random.Random(8)
+    prose = " ".join(words(rng, 2000, 300)).encode()
+    noise = bytes(rng.randrange(33, 127) for _ in range(4000))  # made up for the test
+    compressor = compression.zstandard.ZstdCompressor(level=compression.LEVEL)
+    ratio, bad, in_band = compression.ratios(prose[:4096] + noise, compressor)
+    assert 0.25 <= ratio <= 0.72 and bad == 4000 / 8096 and not in_band
+    assert compression.ratios(prose[:8096], compressor)[1:] == (0.0, True)
+
+
 def test_token_counts_equal_the_library(docs, none):
     from tokenizers import Tokenizer
 
