@@ -1,7 +1,7 @@
 """Toxicity as a severity grade, by cumulative-link ordinal regression.
 
 A document's grade runs from 0 (clean) to 3.  The features are counts of words
-that labelled toxic documents use far more often than others.  One weight per word is
+that labelled toxic documents use far more often than others, all of them, however rare.  One weight per word is
 shared by all grades; each grade adds a threshold only: P(grade > k) is the
 logistic function of the weighted counts less threshold k.  The score is the
 expected grade.
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from strata.llm.words import Words, pieces
 
 SAMPLE = 20_000  # labelled documents to learn from, at most
-LEXICON = 128  # words in the model, at most
 LEAST_DOCS = 5
 LEAST_ODDS = 2.0  # log odds from which a word counts as telling
 GRADES = 3
@@ -44,22 +43,27 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit_ordinal(counts: np.ndarray, grades: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and rising thresholds by gradient ascent on the penalised likelihood of ``grades`` (0 to ``GRADES``)."""
-    weights, thresholds = np.full(counts.shape[1], 0.5), np.arange(GRADES) + 0.5
+def fit_ordinal(doc: np.ndarray, word: np.ndarray, counts: np.ndarray, grades: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and rising thresholds by gradient ascent on the penalised likelihood of ``grades`` (0 to ``GRADES``).
+
+    Only counts above zero are given, each with the numbers of its document and word.
+    """
+    weights, thresholds = np.full(word.max() + 1, 0.5), np.arange(GRADES) + 0.5
+    # The more words documents share, the steeper the likelihood; beyond this rate, steps would overshoot.
+    rate = min(RATE, 4 * len(grades) / (counts**2).sum())
     speed = [np.zeros_like(weights), np.zeros_like(thresholds)]
     for _ in range(steps):
-        score = counts @ weights
+        score = np.bincount(doc, counts * weights[word], minlength=len(grades))
         bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
         upper, lower = _logistic(bounds[grades + 1] - score), _logistic(bounds[grades] - score)
         density = [np.where(np.isfinite(bounds[g]), p * (1 - p), 0) for g, p in ((grades + 1, upper), (grades, lower))]
         chance = np.maximum(upper - lower, 1e-9)
         by_score = (density[1] - density[0]) / chance
-        change = [counts.T @ by_score / len(grades) - 1e-4 * weights, np.zeros(GRADES)]
+        change = [np.bincount(word, counts * by_score[doc]) / len(grades) - 1e-4 * weights, np.zeros(GRADES)]
         for k in range(GRADES):
             change[1][k] = (density[0] / chance)[grades == k].sum() - (density[1] / chance)[grades == k + 1].sum()
         change[1] /= len(grades)
-        speed = [0.9 * s + RATE * c for s, c in zip(speed, change, strict=True)]
+        speed = [0.9 * s + rate * c for s, c in zip(speed, change, strict=True)]
         weights = np.maximum(weights + speed[0], 0)
         thresholds = np.maximum.accumulate(thresholds + speed[1] + np.arange(GRADES) * 1e-6)
     return weights, thresholds
@@ -77,21 +81,20 @@ def fit_toxicity(labelled: DataFrame, limit: int = SAMPLE) -> ToxicityModel:
     toxic, clean = (sample.where(f"label = {k}").count() for k in (1, 0))
     odds = F.log((F.sum("label") + 0.5) / (toxic + 1)) - F.log((F.count("*") - F.sum("label") + 0.5) / (clean + 1))
     telling = sample.select("label", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(odds.alias("odds"), F.sum("label").alias("docs"))
-    words = [r["word"] for r in telling.where(f"docs >= {LEAST_DOCS} and odds >= {LEAST_ODDS}").orderBy(F.desc("docs"), "word").limit(LEXICON).collect()]
+    words = [r["word"] for r in telling.where(f"docs >= {LEAST_DOCS} and odds >= {LEAST_ODDS}").orderBy("word").collect()]
     if not words:
         raise ValueError("no word tells toxic documents from others")
-    used = sample.select("label", F.filter("words", lambda w: w.isin(words)).alias("words")).collect()
+    numbers = F.broadcast(sample.sparkSession.createDataFrame(list(enumerate(words)), "number int, word string"))
+    used = sample.select("doc_id", "label").distinct().orderBy("doc_id", "label").collect()
+    found = sample.select("doc_id", "label", F.explode("words").alias("word")).join(numbers, "word").groupBy("doc_id", "label", "number").count().collect()
     sample.unpersist()
-    number = {w: i for i, w in enumerate(words)}
-    counts = np.zeros((len(used), len(words)))
-    for row, own in enumerate(used):
-        for w in own["words"]:
-            counts[row, number[w]] += 1
+    row = {(r["doc_id"], r["label"]): i for i, r in enumerate(used)}
+    doc, word, counts = np.array([(row[r["doc_id"], r["label"]], r["number"], r["count"]) for r in found]).T
     label = np.array([r["label"] for r in used])
-    total = counts.sum(axis=1)
+    total = np.bincount(doc, counts, minlength=len(used))
     cuts = np.quantile(total[label == 1], [1 / 3, 2 / 3])
     grades = np.where(label == 1, 1 + (total[:, None] > cuts).sum(axis=1), 0)
-    return ToxicityModel(words, *fit_ordinal(np.log1p(counts), grades))
+    return ToxicityModel(words, *fit_ordinal(doc, word, np.log1p(counts), grades))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

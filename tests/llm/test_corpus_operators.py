@@ -176,6 +176,15 @@ def test_toxicity_grades(spark, none):
         toxicity.fit_toxicity(none)
 
 
+def test_toxicity_knows_rare_words(spark):
+    rng = random.Random(9)
+    data = [(i, " ".join(words(rng, 60, 300) + [f"vile{i // 4 % 50 * 3 + k}" for k in range(3)] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(1600)]
+    frame = spark.createDataFrame(data, "doc_id long, text string, label int")
+    model = toxicity.fit_toxicity(frame.where("doc_id < 1400"))
+    assert len(model.words) == 150
+    assert rows(toxicity.score_toxicity(frame, model), "toxic") == {i: label for i, _, label in data}
+
+
 def test_quality_scores_hold_out(spark, none):
     rng = random.Random(6)
     data = [(i, " ".join(words(rng, 50)) if i % 2 else " ".join(["$$$ " + w for w in words(rng, 5)] * 9), i % 2) for i in range(600)]
