@@ -10,7 +10,9 @@ phone number without its plus sign, is found too.
 
 from __future__ import annotations
 
+import heapq
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import written
 from strata.llm.words import pieces
 
 KINDS = ("email", "ip", "card", "phone")
 # A span has at most so many tokens: runs of letters and digits, or single other characters.
 LONGEST = 12
-ZONES = 400  # text stretches the model learns from, at most
+LESSONS = 100  # text stretches the model learns from, for each kind and for none
+LESSON = 200  # characters from which a stretch to learn from is cut
 REACH = 48  # characters of context on either side of a digit or at sign
 STEPS = 60
 
@@ -208,16 +212,52 @@ def fit_spans(stretches: list[str], steps: int = STEPS) -> SpanModel:
     return SpanModel({name: weights[i] for name, i in names.items()})
 
 
-def fit_on(docs: DataFrame, limit: int = ZONES) -> SpanModel:
-    """Learn from at most ``limit`` stretches of the documents, picked by a hash of ``doc_id``."""
+def lessons(text: str) -> Iterator[tuple[str, set[int]]]:
+    """All stretches of a text to learn from, each with the kinds taught in it; long ones are cut outside items."""
+    for start, end in zones(text):
+        stretch, first = text[start:end], 0
+        items = taught(stretch)
+        if len(stretch) > LESSON:
+            inside = bytearray(len(stretch))
+            for _, a, b in items:
+                inside[a:b] = b"\1" * (b - a)
+            for at, char in enumerate(stretch):
+                if at - first >= LESSON and not inside[at] and not char.isalnum():
+                    yield stretch[first:at], {k for k, a, _ in items if first <= a < at}
+                    first = at
+        yield stretch[first:], {k for k, a, _ in items if first <= a}
+
+
+def fit_on(docs: DataFrame, limit: int = LESSONS) -> SpanModel:
+    """Learn from ``limit`` stretches of each kind and ``limit`` without any, picked by a hash from all of the documents' text.
+
+    Those of a kind with fewer count several times, so that rare kinds are learnt as well.
+    """
+    none = len(KINDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each task hands on no more than could be picked of it.
+        picked: list[list[tuple[int, str]]] = [[] for _ in range(none + 1)]
         for piece in pieces(batches):
-            rows = [(i, t[a:b]) for i, t in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist(), strict=True) if t for a, b in list(zones(t))[:2]]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], names=["doc_id", "stretch"])
-
-    found = docs.where("text rlike '[0-9@]'").select("doc_id", "text").mapInArrow(run, "doc_id long, stretch string")
-    return fit_spans([r["stretch"] for r in found.orderBy(F.xxhash64("doc_id"), "stretch").limit(limit).collect()])
+            for doc, text in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist(), strict=True):
+                for n, (stretch, kinds) in enumerate(lessons(text)):
+                    place = zlib.crc32(f"{doc} {n}".encode())
+                    for kind in kinds or {none}:
+                        heap = picked[kind]
+                        if len(heap) < limit:
+                            heapq.heappush(heap, (-place, stretch))
+                        elif -place > heap[0][0]:
+                            heapq.heapreplace(heap, (-place, stretch))
+        rows = [(kind, -place, stretch) for kind, heap in enumerate(picked) for place, stretch in heap]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.string()), strict=True)], names=["kind", "place", "stretch"])
+
+    found = written(docs.where("text rlike '[0-9@]'").select("doc_id", "text").mapInArrow(run, "kind int, place long, stretch string"), "lessons")
+    stretches: list[str] = []
+    for kind in range(none + 1):
+        own = [r["stretch"] for r in found.where(F.col("kind") == kind).orderBy("place", "stretch").limit(limit).collect()]
+        stretches += own if kind == none else (own * limit)[:limit]
+    return fit_spans(stretches)
 
 
 def personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:

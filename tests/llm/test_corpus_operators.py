@@ -164,6 +164,17 @@ def test_personal_data():
     assert ["pay 1234567812345678 in 2020"[a:b] for _, a, b in model.spans("pay 1234567812345678 in 2020")] == ["1234567812345678"]
 
 
+def test_personal_data_learns_rare_kinds(spark):
+    rng = random.Random(10)
+    filler = " ".join(["plain"] * 12)
+    texts = [" ".join(f"{filler} {rng.randrange(3000)} {filler}" for _ in range(4)) for _ in range(1500)]
+    for i in range(0, 1500, 300):  # made-up numbers
+        texts[i] += f" {filler} pay {rng.randrange(10**15, 10**16)} now"
+    model = personal_data.fit_on(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    text = "pay 1234567812345678 in 2020"
+    assert [(k, text[a:b]) for k, a, b in model.spans(text)] == [(2, "1234567812345678")]
+
+
 def test_toxicity_grades(spark, none):
     rng = random.Random(5)
     data = [(i, " ".join(words(rng, 60, 300) + ["Vile!"] * (i % 3 + 1) * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)] + [(900, None, 0), (901, "", None)]
