@@ -5,7 +5,8 @@ documents would miss them.  Items are partitioned by size instead, and for each
 size class documents are seen through overlapping windows about as large as the
 items: there an item that is contained also has a fair Jaccard similarity, and
 shares one of 64 MinHash values all but surely.  Each hit is then verified by exact
-containment of the item's shingles in the document.
+containment of the item's shingles in the document.  Items of fewer than five words are
+looked up among the documents' runs of as many words.
 """
 
 from __future__ import annotations
@@ -32,8 +33,15 @@ class Items:
     """Search tables for a block of benchmark items."""
 
     def __init__(self, ids: list, texts: list[str | None]):
-        shingles, bounds = Words(pa.array(texts, pa.string())).shingles(WIDTH, lower=True)
-        sets = [(i, np.unique(shingles[a:b])) for i, a, b in zip(ids, bounds, bounds[1:], strict=False) if b > a]
+        words = Words(pa.array(texts, pa.string()))
+        shingles, bounds = words.shingles(WIDTH, lower=True)
+        sets = [(i, np.unique(shingles[a:b])) for i, a, b, n in zip(ids, bounds, bounds[1:], words.counts, strict=False) if n >= WIDTH]
+        # By number of words, the short items of each run.
+        self.short: dict[int, dict[int, list]] = {}
+        for width in set(words.counts[(words.counts > 0) & (words.counts < WIDTH)].tolist()):
+            runs, first = words.shingles(width, lower=True)
+            for k in np.flatnonzero(words.counts == width):
+                self.short.setdefault(width, {}).setdefault(int(runs[first[k]]), []).append(ids[k])
         self.ids, self.sets = [i for i, _ in sets], [s for _, s in sets]
         self.classes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         by_class: dict[int, list[int]] = {}
@@ -44,6 +52,16 @@ class Items:
             order = np.argsort(least, axis=1)
             self.classes[size] = np.take_along_axis(least, order, axis=1), np.array(members)[order]
 
+    def short_in(self, words: Words) -> Iterator[tuple[int, int]]:
+        """Number of the text and id of each short item in it."""
+        for width, items in self.short.items():
+            runs, bounds = words.shingles(width, lower=True)
+            hits = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            owner = np.searchsorted(bounds, hits, side="right") - 1
+            for doc, run in set(zip(owner.tolist(), runs[hits].tolist(), strict=True)):
+                for item in items[run]:
+                    yield doc, item
+
     def near(self, shingles: np.ndarray) -> set[int]:
         """Items that share a MinHash value with some window of the text."""
         found: set[int] = set()
@@ -66,7 +84,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, share: float = CONTAI
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
     Returns ``doc_id``, ``item_id`` and ``containment``.  Items or documents whose text is null
-    or has no words match nothing; repeated items match each on its own.
+    or has no words match nothing; repeated items match each on its own.  An item of fewer than
+    five words is contained where all its words follow each other.
     """
     blocks = max(1, -(-benchmark.count() // ITEMS))
     out = None
@@ -82,16 +101,17 @@ def _search(items, share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = items.value
         for piece in pieces(batches):
-            shingles, bounds = Words(piece.column("text")).shingles(WIDTH, lower=True)
-            if not len(shingles) or not own.sets:
+            words = Words(piece.column("text"))
+            shingles, bounds = words.shingles(WIDTH, lower=True)
+            if not len(shingles):
                 continue
-            rows = []
+            ids = piece.column("doc_id").to_pylist()
+            rows = [(ids[doc], item, 1.0) for doc, item in own.short_in(words)]
             # All texts of a piece are searched as one; only where that finds items does each text count.
-            near = sorted(own.near(shingles))
+            near = sorted(own.near(shingles)) if own.sets else []
             wanted = np.unique(np.concatenate([own.sets[k] for k in near])) if near else shingles[:0]
             hits = np.flatnonzero(np.isin(shingles, wanted)) if near else wanted
             owner = np.searchsorted(bounds, hits, side="right") - 1
-            ids = piece.column("doc_id").to_pylist()
             for doc in np.unique(owner):
                 present = np.unique(shingles[hits[owner == doc]])
                 for k in near:

@@ -154,6 +154,13 @@ def test_benchmark_items_are_found_in_long_documents(spark, docs, none):
     assert decontamination.contained_items(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    texts = spark.createDataFrame([(1, "we know that Water boils at noon or so"), (2, "water boils"), (3, "boils water at"), (4, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "water boils at"), (2, "Noon"), (3, "water  boils"), (4, "")], "item_id long, text string")
+    found = decontamination.contained_items(texts, items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found) == [(1, 1, 1.0), (1, 2, 1.0), (1, 3, 1.0), (2, 3, 1.0)]
+
+
 def test_personal_data():
     text = "ä bob.x@mail.example.org, 10.0.0.1 or 300.1.1.1; 4111 1111 1111 1111 and +1 (555) 010-9999."  # made-up items
     strict = personal_data.strict_spans(text)
