@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import compression, decontamination, line_dedup, mixing, near_duplicates, personal_data, quality, token_counts, toxicity
+from strata.llm import compression, decontamination, language_id, line_dedup, mixing, near_duplicates, personal_data, quality, token_counts, toxicity
 from strata.llm.storage import written
 from strata.sources.raw import read_table
 
@@ -87,3 +87,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document; a fifth of the documents is held out of learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = language_id.fit_languages(docs.where(_fold() != 0).select("doc_id", "text", "lang"))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", (_fold() == 0).alias("held_out"), "lang_pred", "score")
