@@ -55,11 +55,16 @@ def _tokens(form: Callable[[Column], Column] = lambda token: token) -> Column:
 
 
 def _levels(lines: DataFrame) -> Column:
-    """How common tokens are, as an array by bucket of levels (a third of a power of two each) in the highest byte."""
+    """How common tokens are, as an array by bucket of levels (a third of a power of two each) in the highest byte.
+
+    The array is read from a table of one row, so that plans don't spell it out.
+    """
     runs = lines.select("words", F.posexplode("words").alias("i", "w")).where(F.col("i") + WIDTH <= F.size("words"))
-    counts = runs.groupBy(F.shiftrightunsigned(_run(F.col("w"), F.col("i")), 48).cast("int").alias("bucket")).count()
-    level = {r["bucket"]: r["level"] for r in counts.select("bucket", (3 * F.log2("count")).cast("int").alias("level")).collect()}
-    return F.split(F.lit(",".join(str(level.get(b, 0) << 56) for b in range(BUCKETS))), ",").cast("array<bigint>")
+    counts = runs.groupBy(F.shiftrightunsigned(_run(F.col("w"), F.col("i")), 48).alias("bucket")).count()
+    every = counts.unionByName(lines.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"), F.lit(1).cast("long").alias("count")))
+    level = F.shiftleft((3 * F.log2(F.max("count"))).cast("long"), 56).alias("level")
+    ordered = F.array_sort(F.collect_list(F.struct("bucket", "level")))["level"]
+    return written(every.groupBy("bucket").agg(level).agg(ordered.alias("levels")), "token_levels").scalar()
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, similar: float) -> DataFrame:
@@ -95,8 +100,7 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     kinds = written(found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at")), "distinct_lines")
 
     joined = found.where(F.size("words") >= WIDTH)
-    levels = _levels(joined)
-    ranked = joined.select("line", "doc_id", "line_no", _tokens(lambda t: F.get(levels, F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 8))).alias("ranked"))
+    ranked = joined.withColumn("levels", _levels(joined)).select("line", "doc_id", "line_no", _tokens(lambda t: F.get("levels", F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 8))).alias("ranked"))
     size = F.size("ranked")
     first = F.slice(F.sort_array("ranked"), 1, (size - F.ceil(size * similar) + 1).cast("int"))
     firsts = ranked.select("line", "doc_id", "line_no", size.alias("size"), first.alias("first")).join(kinds.select("line", "at.*"), ["line", "doc_id", "line_no"], "left_semi")

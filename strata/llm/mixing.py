@@ -11,6 +11,7 @@ itself which of its words go where, and draws never overlap.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ REPEATS = 3
 WEIGHTS = (1, 2, 3)
 BUCKETS = 1024
 SEED = 11
+PIECE = (("shard", pa.int32()), ("place", pa.int64()), ("copy", pa.int32()), ("first", pa.int64()), ("words", pa.int64()))
 PIECES = "array<struct<shard:int,place:long,copy:int,first:long,words:long>>"
 
 
@@ -64,26 +66,43 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int = SEED) -> np.ndarra
     if shards == 1:
         return quotas[None, :]
     left = shards // 2
-    take = int(quotas.sum()) * left // shards
-    if quotas.sum() < 1_000_000_000:
-        part = np.random.default_rng([seed, shards, take]).multivariate_hypergeometric(quotas, take, method="marginals")
-    else:  # beyond the generator's range a draw is its expected value but for a vanishing share
-        part = quotas * left // shards
+    part = drawn(np.random.default_rng([seed, shards]), quotas, int(quotas.sum()) * left // shards)
     return np.concatenate([split_quotas(part, left, seed * 2 % (1 << 31)), split_quotas(quotas - part, shards - left, (seed * 2 + 1) % (1 << 31))])
 
 
+def drawn(rng: np.random.Generator, quotas: np.ndarray, take: int) -> np.ndarray:
+    """A multivariate hypergeometric draw: how many of ``take`` blocks, drawn without repetition, are of each source.
+
+    Every block is first drawn or not on its own, which takes one binomial number per source.  The few too many
+    or too few in all are then put back or drawn one by one.  This holds for any number of blocks.
+    """
+    part = rng.binomial(quotas, take / max(int(quotas.sum()), 1))
+    over = int(part.sum()) - take
+    pool = part if over > 0 else quotas - part
+    picks = np.zeros(0, np.int64)
+    while len(picks) < abs(over):
+        picks = np.unique(np.concatenate([picks, rng.integers(pool.sum(), size=abs(over) - len(picks))]))
+    return part - np.sign(over) * np.bincount(np.searchsorted(np.cumsum(pool), picks, side="right"), minlength=len(quotas))
+
+
 def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
-    """A pseudo-random permutation of 0 .. size - 1, applied to ``numbers`` (four Feistel rounds, repeated until in range)."""
-    half = max(1, ((size - 1).bit_length() + 1) // 2)
-    low = np.uint64((1 << half) - 1)
+    """A pseudo-random permutation of 0 .. size - 1, applied to ``numbers``.
+
+    A number is a row and a column of a nearly square table just large enough.  In turns, rows are shifted by a hash of the
+    column and columns by a hash of the row.  The few that end beyond ``size`` go on until they are in range.
+    """
+    across = math.isqrt(max(size - 1, 0)) + 1
+    sides = np.uint64(-(-size // across)), np.uint64(across)
     out = numbers.astype(np.uint64)
-    todo = np.ones(len(out), bool)
-    while todo.any():
-        left, right = out[todo] >> np.uint64(half), out[todo] & low
+    todo = np.arange(len(out))
+    while len(todo):
+        place = list(np.divmod(out[todo], sides[1]))
         for turn in range(4):
-            left, right = right, left ^ (mix(right + np.uint64((key * 4 + turn) * 0x9E3779B97F4A7C15 & ((1 << 64) - 1))) & low)
-        out[todo] = left << np.uint64(half) | right
-        todo = out >= size
+            salt = np.uint64((key * 4 + turn) * 0x9E3779B97F4A7C15 & ((1 << 64) - 1))
+            moved = turn % 2
+            place[moved] = (place[moved] + (mix(place[1 - moved] + salt) >> np.uint64(1))) % sides[moved]
+        out[todo] = place[0] * sides[1] + place[1]
+        todo = todo[out[todo] >= size]
     return out.astype(np.int64)
 
 
@@ -104,26 +123,31 @@ class Plan:
         dealt = split_quotas(self.quotas, shards)
         self.bounds = np.cumsum(dealt, axis=0)  # a source's draws below bounds[k] go to shards up to k
 
-    def pieces(self, source: str | None, start: int, size: int) -> list[dict]:
-        """What the mix takes of the ``size`` words from ``start`` of a source's stream."""
-        if not size:
-            return []
-        s = self.number[source]
-        total = int(self.blocks[s])
-        blocks = np.arange(start // self.block, (start + size - 1) // self.block + 1)
-        out = []
-        for copy in range(-(-int(self.quotas[s]) // total)):
-            draw = copy * total + permuted(blocks, total, s * 1000 + copy)
-            taken = draw < self.quotas[s]
-            draw, block = draw[taken], blocks[taken]
-            width = np.where(draw == self.quotas[s] - 1, self.last_words[s], self.block)
-            first = np.maximum(start, block * self.block)
-            words = np.minimum(start + size, block * self.block + width) - first
-            place = (mix((draw + (s << 40)).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
-            shard = np.searchsorted(self.bounds[:, s], draw, side="right")
-            rows = zip(shard.tolist(), place.tolist(), (first - start).tolist(), words.tolist(), strict=True)
-            out += [{"shard": k, "place": at, "copy": copy, "first": a, "words": n} for k, at, a, n in rows if n > 0]
-        return out
+    def pieces(self, source: list[str | None], start: np.ndarray, size: np.ndarray) -> pa.Array:
+        """What the mix takes of documents: each has ``size`` words from ``start`` on in its source's stream."""
+        own = np.array([self.number[s] for s in source], np.int64)
+        first = start // self.block
+        count = np.where(size > 0, (start + size - 1) // self.block + 1 - first, 0)
+        doc = np.repeat(np.arange(len(own)), count)
+        blocks = first[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
+        parts = [np.zeros((0, 6), np.int64)]
+        for s in np.unique(own[doc]):
+            mine = np.flatnonzero(own[doc] == s)
+            total = int(self.blocks[s])
+            for copy in range(-(-int(self.quotas[s]) // total)):
+                draw = copy * total + permuted(blocks[mine], total, int(s) * 1000 + copy)
+                taken = draw < self.quotas[s]
+                draw, block, at = draw[taken], blocks[mine[taken]], doc[mine[taken]]
+                width = np.where(draw == self.quotas[s] - 1, self.last_words[s], self.block)
+                begin = np.maximum(start[at], block * self.block)
+                words = np.minimum(start[at] + size[at], block * self.block + width) - begin
+                place = (mix((draw + (int(s) << 40)).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+                shard = np.searchsorted(self.bounds[:, s], draw, side="right")
+                parts.append(np.stack([at, shard, place, np.full(len(at), copy), begin - start[at], words], axis=1)[words > 0])
+        rows = np.concatenate(parts)
+        rows = rows[np.lexsort((rows[:, 4], rows[:, 3], rows[:, 0]))]
+        fields = [pa.array(rows[:, k + 1]).cast(kind) for k, (_, kind) in enumerate(PIECE)]
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[:, 0], np.arange(len(own) + 1)), pa.int32()), pa.StructArray.from_arrays(fields, names=[n for n, _ in PIECE]))
 
 
 def mix_plan(docs: DataFrame, block: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, repeats: int = REPEATS) -> DataFrame:
@@ -149,11 +173,10 @@ def mix_plan(docs: DataFrame, block: int = BLOCK_WORDS, shard_words: int = SHARD
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = plan.value
         for batch in batches:
-            source, size, start = (batch.column(c).to_pylist() for c in ("source", "size", "start"))
-            taken = [own.pieces(*x) for x in zip(source, start, size, strict=True)]
-            kind = pa.list_(pa.struct([("shard", pa.int32()), ("place", pa.int64()), ("copy", pa.int32()), ("first", pa.int64()), ("words", pa.int64())]))
+            source = batch.column("source").to_pylist()
+            taken = own.pieces(source, *(batch.column(c).to_numpy() for c in ("start", "size")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("size"), pa.array([own.sizes[s] for s in source], pa.int64()), pa.array([own.targets[s] for s in source], pa.float64()), pa.array(taken, kind)],
+                [batch.column("doc_id"), batch.column("size"), pa.array([own.sizes[s] for s in source], pa.int64()), pa.array([own.targets[s] for s in source], pa.float64()), taken],
                 names=["doc_id", "size", "source_size", "target", "pieces"],
             )
 

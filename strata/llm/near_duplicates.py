@@ -15,7 +15,8 @@ compares all documents with each other:
    rules out documents that merely share a passage.
 3. A group of documents that meet is first linked to one member only.  Only
    members that this leaves apart are compared with the others, by the Hamming
-   distance of sketches, which rules out most pairs without their sets.
+   distance of sketches, which rules out most pairs without their sets.  The closest
+   pairs are tried first, and only what they leave apart is tried further.
 4. What remains is verified on the sets themselves.
 """
 
@@ -37,6 +38,8 @@ WIDTH = 5
 THRESHOLD = Fraction(3, 4)
 # Document ids are broadcast up to this many (16 bytes each); beyond it the join shuffles.
 BROADCAST_IDS = 1_000_000
+# Partners that a member of a group is tried with first; eight times as many in each further round.
+CLOSEST = 2
 # Members of a group compared with all others at a time.
 BLOCK = 256
 
@@ -184,15 +187,18 @@ def _close_pairs(threshold: Fraction):
     return run
 
 
-def _close_in_groups(threshold: Fraction):
-    """Of rows sorted by group and size: pairs in a group that no link joins yet and whose sketches are close."""
+def _close_in_groups(threshold: Fraction, most: int):
+    """Of rows sorted by group and size: pairs in a group that no link joins yet and whose sketches are close.
+
+    Each member is paired with its ``most`` closest ones among those that follow it; ``more`` tells whether it has others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, "members", 20_000):
             group, size, key, joined = (table.column(c).to_numpy() for c in ("members", "size", "key", "component"))
             raw = [np.frombuffer(x, np.uint64)[None, :] for x in table.column("sketch").to_pylist()]
             starts = [*np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])), len(group)]
-            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            found = [np.zeros((0, 3), np.int64)]
             for first, last in zip(starts, starts[1:], strict=False):
                 limit = first + np.searchsorted(size[first:last], [int(s / threshold) for s in size[first:last]], side="right")
                 hi = first
@@ -206,11 +212,13 @@ def _close_in_groups(threshold: Fraction):
                         other = np.arange(i + 1, limit[i - first])
                         other = other[joined[other] != joined[i]]
                         differ = np.bitwise_count(sketches[other - lo] ^ sketches[i - lo]).sum(axis=1, dtype=np.int64)
-                        other = other[_close(size[i], size[other], differ, threshold)]
-                        a.append(np.minimum(key[other], key[i]))
-                        b.append(np.maximum(key[other], key[i]))
-            pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+                        close = _close(size[i], size[other], differ, threshold)
+                        other, differ = other[close], differ[close]
+                        more = len(other) > most
+                        other = key[other[np.argsort(differ, kind="stable")[:most]]]
+                        found.append(np.stack([np.minimum(other, key[i]), np.maximum(other, key[i]), np.full(len(other), more)], axis=1))
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0)], names=["a", "b", "more"])
 
     return run
 
@@ -277,14 +285,23 @@ def near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFra
     links = written(verified(sketched.mapInArrow(_close_pairs(threshold), "a long, b long")), "links")
     found = components(links)
 
-    # Members that their group's first one did not link are compared with the rest of the group.
+    # Members that their group's first one did not link are compared with the rest of the group.  The closest come first, as
+    # one link joins whole components: so few pairs are tried, until no member has untried ones in another component.
     members = met.where("members is not null").select("members", F.col("b").alias("key")).union(met.where("members is not null").select("members", "a")).distinct()
-    members = members.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    apart = members.groupBy("members").agg((F.min("component") != F.max("component")).alias("apart")).where("apart")
-    grouped = members.join(apart, "members", "left_semi").join(classes, "key")
-    grouped = grouped.select("members", "size", "key", "component", "sketch").repartition("members").sortWithinPartitions("members", "size")
-    more = grouped.mapInArrow(_close_in_groups(threshold), "a long, b long").distinct()
-    found = written(components(links.union(verified(more))), "components")
+    members = written(members, "members")
+    tried, most = links.limit(0), CLOSEST
+    while True:
+        placed = members.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+        apart = placed.groupBy("members").agg((F.min("component") != F.max("component")).alias("apart")).where("apart")
+        grouped = placed.join(apart, "members", "left_semi").join(classes, "key")
+        grouped = grouped.select("members", "size", "key", "component", "sketch").repartition("members").sortWithinPartitions("members", "size")
+        close = written(grouped.mapInArrow(_close_in_groups(threshold, most), "a long, b long, more boolean"), "close_pairs")
+        pairs = written(close.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "untried_pairs")
+        links = written(links.union(verified(pairs)), "links")
+        found = written(components(links), "components")
+        if close.where("more").isEmpty():
+            break
+        tried, most = written(tried.union(pairs), "tried_pairs"), most * 8
 
     named = classes.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

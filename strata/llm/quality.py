@@ -162,13 +162,14 @@ def isotonic(count: np.ndarray, good: np.ndarray) -> np.ndarray:
 def fit_quality(labelled: DataFrame, calibrates: Column) -> QualityModel:
     """Fit on ``statistics`` and ``label`` (0 or 1); rows where ``calibrates`` holds only calibrate.
 
-    Raises ``ValueError`` when either part has no rows.
+    With nothing to fit on, every text scores 0.5; with nothing to calibrate on, raw scores stand.
     """
     labelled = labelled.where("label is not null").select("statistics", "label", calibrates.alias("calibrates"))
     fits, rest = labelled.where("not calibrates").drop("calibrates"), labelled.where("calibrates").drop("calibrates")
     moments = _summed(fits, lambda x, y: np.stack([np.full(x.shape[1], float(len(x))), x.sum(0), (x * x).sum(0)]))
     if not len(moments):
-        raise ValueError("no labelled documents to fit on")
+        size = len(STATISTICS)
+        return QualityModel(np.zeros(size), np.ones(size), np.zeros(FEATURES + 1), np.zeros(1), np.full(1, 0.5))
     mean = moments[1] / moments[0]
     scale = np.sqrt(np.maximum(moments[2] / moments[0] - mean**2, 1e-6))
 
@@ -187,7 +188,7 @@ def fit_quality(labelled: DataFrame, calibrates: Column) -> QualityModel:
 
     counts = _summed(rest, binned)
     if not len(counts):
-        raise ValueError("no labelled documents to calibrate on")
+        return QualityModel(mean, scale, weights, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
     filled = counts[0] > 0
     levels = isotonic(counts[0][filled], counts[1][filled])
     return QualityModel(mean, scale, weights, (edges[:-1] + edges[1:])[filled] / 2, levels)

@@ -51,7 +51,7 @@ def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected severity of every document, learnt from the toxic labels."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.join(labels, "doc_id")))
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels)))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

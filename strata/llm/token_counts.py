@@ -111,8 +111,12 @@ class CountingTransducer:
 
     def between(self, text: str) -> int:
         """Tokens of a text that starts and ends between words."""
-        if self.special is not None and (found := self.special.search(text)):
-            return self.between(text[: found.start()]) + 1 + self.between(text[found.end() :])
+        total, at = 0, 0
+        for found in self.special.finditer(text) if self.special is not None else ():
+            total, at = total + self._plain(text[at : found.start()]) + 1, found.end()
+        return total + self._plain(text[at:])
+
+    def _plain(self, text: str) -> int:
         total, known = 0, self.words
         for word in WORD.findall(text):
             count = known.get(word)

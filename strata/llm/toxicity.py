@@ -69,12 +69,19 @@ def fit_ordinal(doc: np.ndarray, word: np.ndarray, counts: np.ndarray, grades: n
     return weights, thresholds
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> DataFrame:
+    """Up to ``limit`` documents with their ``label``.  They are picked by id, so that only their texts leave the scan."""
+    known = labels.where("label in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
+    picked = known.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
 def fit_toxicity(labelled: DataFrame, limit: int = SAMPLE) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``label`` (1 toxic, 0 not; others are ignored).
 
     At most ``limit`` documents count, picked by a hash of ``doc_id``.  Toxic ones are
-    graded by thirds of their number of telling words.  Raises ``ValueError``
-    when no word tells toxic documents from others.
+    graded by thirds of their number of telling words.  When no word tells toxic documents
+    from others, as in an empty table, the model finds every text clean.
     """
     sample = labelled.where("label in (0, 1)").orderBy(F.xxhash64("doc_id")).limit(limit).select("doc_id", "label", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
     sample = sample.withColumn("words", F.coalesce("words", F.array().cast("array<string>"))).persist()
@@ -83,7 +90,8 @@ def fit_toxicity(labelled: DataFrame, limit: int = SAMPLE) -> ToxicityModel:
     telling = sample.select("label", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(odds.alias("odds"), F.sum("label").alias("docs"))
     words = [r["word"] for r in telling.where(f"docs >= {LEAST_DOCS} and odds >= {LEAST_ODDS}").orderBy("word").collect()]
     if not words:
-        raise ValueError("no word tells toxic documents from others")
+        sample.unpersist()
+        return ToxicityModel([], np.zeros(0), np.full(GRADES, np.inf))
     numbers = F.broadcast(sample.sparkSession.createDataFrame(list(enumerate(words)), "number int, word string"))
     used = sample.select("doc_id", "label").distinct().orderBy("doc_id", "label").collect()
     found = sample.select("doc_id", "label", F.explode("words").alias("word")).join(numbers, "word").groupBy("doc_id", "label", "number").count().collect()
@@ -102,11 +110,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text has the severity of one without telling words.
     """
-    known = Words(pa.array(model.words)).hashes()
+    known = Words(pa.array(model.words, pa.string())).hashes()
     order = np.argsort(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
+            if not model.words:
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(np.zeros(piece.num_rows)), pa.array(np.zeros(piece.num_rows, np.int32))], names=["doc_id", "severity", "toxic"])
+                continue
             words = Words(piece.column("text"), bare=True)
             hashes = words.hashes(lower=True)
             at = np.minimum(np.searchsorted(known[order], hashes), len(known) - 1)

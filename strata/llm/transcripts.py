@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.llm.words import pieces
 
@@ -87,7 +88,11 @@ def fit_transcripts(examples: DataFrame) -> TranscriptModel:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["part", "state", "what", "n"])
 
     found = examples.select("text", "states").mapInArrow(run, "part long, state long, what string, n long").groupBy("part", "state", "what").sum("n")
-    rows = found.withColumnRenamed("sum(n)", "n").orderBy("n", ascending=False).limit(MARKERS * STATES).collect()
+    found = found.withColumnRenamed("sum(n)", "n").persist()
+    # Every change of state counts, of which there are few kinds; what lines show is limited to the commonest.
+    shown = found.where("part != 3").orderBy(F.desc("n"), "part", "state", "what").limit(MARKERS * STATES)
+    rows = found.where("part = 3").collect() + shown.collect()
+    found.unpersist()
     moves, shows = np.zeros((STATES + 1, STATES)), {}
     for r in rows:
         if r["part"] == 3:

@@ -118,7 +118,7 @@ def test_token_counts_equal_the_library(docs, none):
     assert token_counts.count_tokens(none, path).count() == 0
     with open(path, encoding="utf-8") as file:
         transducer = token_counts.CountingTransducer(file.read())
-    for text in ("<|endoftext|> a<|endoftext|>", "it's  we'll\n\n x", "12345 ٣٤٥ 日本語", "!?" * 200, "ab" * 70_000, "word " * 30_000, "\x1c\x85 　y"):
+    for text in ("<|endoftext|> a<|endoftext|>", "it's  we'll\n\n x", "12345 ٣٤٥ 日本語", "a<|endoftext|>" * 3000, "!?" * 200, "ab" * 70_000, "word " * 30_000, "\x1c\x85 　y"):
         assert transducer.count(text) == len(library.encode(text, add_special_tokens=False).ids), text[:20]
 
 
@@ -190,8 +190,10 @@ def test_toxicity_grades(spark, none):
     found = rows(toxicity.score_toxicity(frame, model), "toxic")
     assert all(found[i] == (label or 0) for i, _, label in data)
     assert toxicity.score_toxicity(none, model).count() == 0
-    with pytest.raises(ValueError):
-        toxicity.fit_toxicity(none)
+    assert set(rows(toxicity.score_toxicity(frame, toxicity.fit_toxicity(none)), "severity").values()) == {0.0}
+    docs, labels = frame.drop("label"), frame.select("doc_id", "label")
+    assert {r["doc_id"] for r in toxicity.labelled_sample(docs, labels).collect()} == set(range(400)) | {900}
+    assert toxicity.labelled_sample(docs, labels, 50).count() == 50
 
 
 def test_toxicity_knows_rare_words(spark):
@@ -213,8 +215,10 @@ def test_quality_scores_hold_out(spark, none):
     scores = rows(quality.score_quality(stats, quality.fit_quality(stats.where("doc_id < 400"), F.col("doc_id") % 5 == 0)), "score")
     assert all((scores[i] >= 0.3) == bool(label) for i, _, label in data if i >= 400)
     assert all(0 <= s <= 1 for s in scores.values()) and len(scores) == 602
-    with pytest.raises(ValueError):
-        quality.fit_quality(quality.with_statistics(none).selectExpr("*", "1 as label"), F.lit(False))
+    unknown = quality.fit_quality(quality.with_statistics(none).selectExpr("*", "1 as label"), F.lit(False))
+    assert set(rows(quality.score_quality(stats, unknown), "score").values()) == {0.5}
+    raw = rows(quality.score_quality(stats, quality.fit_quality(stats.where("doc_id < 400"), F.lit(False))), "score")
+    assert all((raw[i] >= 0.3) == bool(label) and 0 <= raw[i] <= 1 for i, _, label in data if i >= 400)
 
 
 def test_transcripts_recover_roles(spark):
@@ -231,3 +235,38 @@ def test_transcripts_recover_roles(spark):
     assert all(found[i]["roles"] == ["user", "assistant"] * 2 for i in range(80, 120))
     assert found[900]["chat"] == found[901]["chat"] == ""
     assert found[81]["chat"].startswith("<|user|>\nw") and json.dumps(found[81]["chat"]).count("<|") == 4
+
+
+def test_near_duplicates_of_a_template(spark):
+    """Variants of one text that each differ from some others too much: chains of links must still be found."""
+    rng = random.Random(11)
+    base = words(rng, 100)
+    texts = []
+    for i in range(150):
+        own = list(base)
+        for at in range(i // 10 * 6, i // 10 * 6 + 5):  # neighbours in the chain differ in few places
+            own[at % 100] = f"x{i // 10}"
+        own[99 - i % 10] = f"y{i % 10}"
+        texts.append(" ".join(own))
+    sets = [runs(t) for t in texts]
+    group = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if 4 * len(x & sets[j]) >= 3 * len(x | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert rows(found, "component_id") == dict(enumerate(group))
+
+
+def test_block_draws_are_exact_at_any_size():
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    for quotas in (np.array([3, 0, 9]), np.array([10**12, 5, 3 * 10**12])):
+        part = mixing.drawn(rng, quotas, int(quotas.sum()) // 2)
+        assert part.sum() == quotas.sum() // 2 and (part >= 0).all() and (part <= quotas).all()
+    mean = np.mean([mixing.drawn(rng, np.array([20, 60]), 40) for _ in range(2000)], axis=0)
+    assert abs(mean[0] - 10) < 0.3
+    for size in (1, 2, 17, 1000, 4097):
+        assert sorted(mixing.permuted(np.arange(size), size, 5)) == list(range(size))
