@@ -14,6 +14,7 @@ from strata.llm.storage import written
 from strata.sources.raw import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+LEAST_ITEM_WORDS = 5
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +35,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the folder's benchmark."""
-    leaks = decontamination.contained_items(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that contain an item of the folder's benchmark.
+
+    Items of fewer than ``LEAST_ITEM_WORDS`` words don't count: they occur in ordinary texts.
+    """
+    long_enough = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))) >= LEAST_ITEM_WORDS
+    leaks = decontamination.contained_items(docs, read_table(spark, sf_dir, "benchmark").where(long_enough))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
 
 
