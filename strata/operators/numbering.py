@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # monotonically_increasing_id puts the partition index above bit 33 and the
@@ -59,3 +59,20 @@ def number_rows(
         key_name, (F.col("__offset") + F.col("__pos") + 1).cast("long")
     )
     return numbered.drop("__part", "__pos", "__offset")
+
+
+def rows_below(df: DataFrame, value: str) -> DataFrame:
+    """Every distinct ``value`` with the number of rows that have a strictly lower one, as ``below``.
+
+    Values are counted, spread by ranges and summed up within each range; the ranges' totals, one row per partition,
+    give what lies before each.  So no task sees all values.  NULL counts as the lowest.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(value).asc_nulls_first()
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__rows")).repartitionByRange(parts, order)
+    counts = counts.withColumn("__part", F.spark_partition_id()).checkpoint()
+    inside = F.sum("__rows").over(Window.partitionBy("__part").orderBy(order)) - F.col("__rows")
+    totals = counts.groupBy("__part").agg(F.sum("__rows").alias("__total"))
+    # One row per partition, so a single task can run over them.
+    before = totals.select("__part", (F.sum("__total").over(Window.orderBy("__part")) - F.col("__total")).alias("__before"))
+    return counts.withColumn("__inside", inside).join(F.broadcast(before), "__part").select(value, (F.col("__inside") + F.col("__before")).alias("below"))

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.config import REPORT_AS_OF
-from strata.plans import gold, quality, reports, silver
+from strata.plans import analytics, gold, quality, reports, silver
 from strata.sources.raw import read_table
 
 # Countries of the standard country slice.
@@ -355,6 +355,46 @@ def cube_ad_hoc_query(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF)
     )
 
 
+# -- analytics ----------------------------------------------------------------------
+
+def sales_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin by order year and category, at the cost valid on the order date."""
+    w = Layers(spark, source_dir)
+    return analytics.sales_margin(w.sales, w.products)
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers scored by recency, frequency and amount of their purchases."""
+    w = Layers(spark, source_dir)
+    return analytics.customer_rfm(w.sales, w.customers)
+
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought together in one order, and their lift over chance."""
+    return analytics.product_affinity(Layers(spark, source_dir).raw("crm_sales_details"))
+
+
+def late_delivery_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery, the sales lines that are years older than the rest."""
+    from strata.schemas import CRM_SALES_DETAILS
+    from strata.sources import extract
+
+    parsed = extract.parse_lines(_lines(spark, source_dir), CRM_SALES_DETAILS)
+    return analytics.late_delivery_profile(silver.silver_sales(extract.accepted_rows(parsed, CRM_SALES_DETAILS, with_identity=True), keep=["source_file"]))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of a customer with the days it was valid."""
+    return analytics.customer_history(Layers(spark, source_dir).raw("crm_cust_info"))
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Orders whose lines or amounts differ between the delivery and the star."""
+    w = Layers(spark, source_dir, as_of)
+    customers = gold.customer_rows(w.customers, w.demographics, w.locations)
+    return analytics.sales_reconciliation(w.raw("crm_sales_details"), customers, gold.product_rows(w.products, w.categories))
+
+
 # -- load jobs ------------------------------------------------------------------
 # Each runs its job into a fresh folder under the session's shared folder and
 # returns the job's report, or the table it stored.

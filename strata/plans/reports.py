@@ -128,7 +128,3 @@ def country_members(dim_customers: DataFrame) -> DataFrame:
 def category_members(dim_products: DataFrame) -> DataFrame:
     """Members of the product category attribute in key order."""
     return dimension_members(dim_products, "category")
-
-
-def _sums(measures=MEASURES) -> str:
-    return ", ".join(f"CAST(sum({m}) AS BIGINT) AS {m}" for m in measures)

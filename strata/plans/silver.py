@@ -8,6 +8,7 @@ start), so the six run independently and in parallel.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,14 +80,15 @@ def silver_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_sales(raw: DataFrame, strict_dates: bool = False) -> DataFrame:
-    """Sales lines with compact dates parsed and amount and price repaired.
+def silver_sales(raw: DataFrame, strict_dates: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Sales lines with compact dates parsed and amount and price repaired; ``keep`` names further columns to carry along.
 
     Both repairs read the raw values of the line, so they sit in one
     projection; the transform is narrow and needs no shuffle.
     """
     s, q, p = c("sls_sales"), c("sls_quantity"), c("sls_price")
     return raw.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
@@ -130,6 +132,3 @@ def cleanse(raw: dict[str, DataFrame], as_of: dt.datetime | str | None = None) -
         "erp_loc_a101": silver_locations(raw["erp_loc_a101"]),
         "erp_px_cat_g1v2": silver_categories(raw["erp_px_cat_g1v2"]),
     }
-
-
-# Birthdates are cleared after the reporting date of the named reports, 2025-01-01.
