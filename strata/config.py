@@ -46,3 +46,8 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run's tables, under the shared folder."""
     stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S")
     return f"{shared_folder(spark)}/strata/{kind}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def new_database_name(kind: str) -> str:
+    """A catalog database name for one run's tables."""
+    return f"strata_{kind}_{uuid.uuid4().hex[:12]}"

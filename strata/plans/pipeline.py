@@ -1,15 +1,15 @@
 """Load jobs: raw extracts to raw tables, raw to cleansed, cleansed to the
 published star, the stored cube, and the whole refresh.
 
-Every job writes through a ``TableStore``: rows go to a new version folder
-and become current only when the job commits them, after its checks pass.
-A stopped or failed job therefore never leaves a table holding a partial
-or doubled load; tables committed earlier stay as they are.
+Every job saves new tables in the catalog and turns the views that readers use to
+them after its checks pass.  A stopped or failed job therefore never shows a partial
+or doubled load; tables loaded earlier stay as they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -23,12 +23,12 @@ from strata.operators.cube import SalesCube
 from strata.plans import gold, quality, silver
 from strata.schemas import CLEANSED_COLUMNS, CLEANSED_TEXT_LIMITS, DEFAULT_TEXT_LIMIT, MEASURES, RAW_TABLES
 from strata.sources import extract
-from strata.sources.store import TableStore
+from strata.sources.warehouse import Warehouse
 
-RAW, CLEANSED, PUBLISHED, CUBE, QUARANTINE, STAGES = "raw", "cleansed", "published", "cube", "quarantine", "stages"
-STAGING = "staging"
+RAW, CLEANSED, PUBLISHED, CUBE, QUARANTINE, STAGING, RUNS = "raw", "cleansed", "published", "cube", "quarantine", "staging", "runs"
 PUBLISHED_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 CUBE_TABLE = "sales_cube"
+RAW_NAMES = tuple(t.name for t in RAW_TABLES)
 
 
 class LoadError(RuntimeError):
@@ -49,8 +49,15 @@ def _report(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFram
 BRONZE_REPORT = "table_name string, lines_read bigint, rows_loaded bigint, rows_rejected bigint"
 
 
+class Durations(list):
+    """Rows of (layer, table, rows written, whole seconds), added as loads go on, so that they outlast a failed load."""
+
+    def add(self, layer: str, table: str | None, rows: int, since: float) -> None:
+        self.append((layer, table, rows, int(time.monotonic() - since)))
+
+
 def bronze_load(
-    spark: SparkSession, lines: DataFrame, store: TableStore, max_errors: int | None = 10, run_id: str = ""
+    spark: SparkSession, lines: DataFrame, warehouse: Warehouse, max_errors: int | None = 10, durations: Durations | None = None
 ) -> DataFrame:
     """Load the six raw tables from extract lines.
 
@@ -59,32 +66,29 @@ def bronze_load(
     lines go to the quarantine.  The tables are then written in order from
     their own partitions; a file with more than ``max_errors`` rejects (None:
     no limit) stops the run before its table is replaced, and the tables
-    before it are committed and stay loaded.  Returns lines read, rows loaded
+    before it stay loaded.  Returns lines read, rows loaded
     and rows rejected per table.
     """
-    parsed = extract.parse_all(lines)
-    staged_lines = store.read_staged(STAGING, store.stage(STAGING, "extract_lines", parsed, partition_by=["table_name"]), parsed.schema)
-    rejects = staged_lines.where(F.col("reason").isNotNull()).select(
-        "table_name", "source_file", "line_no", "line", "reason"
-    )
-    store.commit(QUARANTINE, [store.stage(QUARANTINE, "extract_rejects", rejects)], run_id)
-    # One row per (table, file): a small result.
-    per_file = store.read(QUARANTINE, "extract_rejects").groupBy("table_name", "source_file").count().collect()
-    rejected = {spec.name: 0 for spec in RAW_TABLES}
-    worst: dict[str, tuple[str, int]] = {}
-    for r in per_file:
-        rejected[r.table_name] += r["count"]
-        if r["count"] > worst.get(r.table_name, ("", -1))[1]:
-            worst[r.table_name] = (r.source_file, r["count"])
+    began = time.monotonic()
+    durations = Durations() if durations is None else durations
+    parsed = spark.table(warehouse.save(STAGING, "extract_lines", extract.parse_all(lines), ["table_name"]).name)
+    rejects = parsed.where(F.col("reason").isNotNull()).select("table_name", "source_file", "line_no", "line", "reason")
+    warehouse.write(QUARANTINE, "extract_rejects", rejects)
+    per_file = warehouse.read(QUARANTINE, "extract_rejects").groupBy("table_name", "source_file").count()
+    per_table = per_file.groupBy("table_name").agg(F.sum("count").alias("rows"), F.max(F.struct("count", "source_file")).alias("worst"))
+    rejected = {r.table_name: r for r in per_table.collect()}
 
     report = []
     for spec in RAW_TABLES:
-        file, count = worst.get(spec.name, ("", 0))
-        if max_errors is not None and count > max_errors:
-            raise LoadError(f"{file}: {count} rejected lines exceed {max_errors}; {spec.name} left unchanged", report)
-        table = store.stage(RAW, spec.name, extract.typed_rows(staged_lines, spec))
-        store.commit(RAW, [table], run_id)  # at once, so that a later stop leaves it loaded
-        report.append((spec.name, table.row_count + rejected[spec.name], table.row_count, rejected[spec.name]))
+        since = time.monotonic()
+        bad = rejected.get(spec.name)
+        if max_errors is not None and bad and bad.worst["count"] > max_errors:
+            raise LoadError(f"{bad.worst.source_file}: {bad.worst['count']} rejected lines exceed {max_errors}; {spec.name} left unchanged", report)
+        rows = warehouse.write(RAW, spec.name, extract.typed_rows(parsed, spec)).row_count  # shown at once, so that a later stop leaves it loaded
+        count = bad.rows if bad else 0
+        report.append((spec.name, rows + count, rows, count))
+        durations.add(RAW, spec.name, rows, since)
+    durations.add(RAW, None, sum(r[2] for r in report), began)
     return _report(spark, report, BRONZE_REPORT)
 
 
@@ -108,39 +112,61 @@ def _violation_metrics(table: str, df: DataFrame) -> dict:
 def silver_load(
     spark: SparkSession,
     raw: dict[str, DataFrame],
-    store: TableStore,
+    warehouse: Warehouse,
     as_of: dt.datetime | str | None = None,
-    run_id: str = "",
     validate: bool = True,
+    durations: Durations | None = None,
 ) -> DataFrame:
     """Rebuild the six cleansed tables, stamping each row with the load time.
 
-    Each table is written to a new version and counted, and its declared
+    Each table is saved and counted, and its declared
     lengths and non-NULL product id are checked in the same pass; a violation
     stops the run before that table is replaced, naming table and column.
     ``validate=False`` skips the check, for jobs that only need the cleansed
     rows (``silver_schema_violations`` still reports them).
     """
+    began = time.monotonic()
+    durations = Durations() if durations is None else durations
     stamp = as_of_value(as_of)
     cleansed = silver.cleanse(raw, stamp)
     report = []
     for spec in RAW_TABLES:
+        since = time.monotonic()
         out = cleansed[spec.name].withColumn("dwh_create_date", as_of_column(stamp))
         metrics = _violation_metrics(spec.name, cleansed[spec.name])
-        staged = store.stage(CLEANSED, spec.name, out, **metrics)
-        bad = {k: v for k, v in staged.metrics.items() if v}
+        saved = warehouse.save(CLEANSED, spec.name, out, **metrics)
+        bad = {k: v for k, v in saved.metrics.items() if v}
         if bad and validate:
             cols = ", ".join(f"{k} ({v} rows)" for k, v in bad.items())
             raise LoadError(f"{spec.name}: declared schema violated in {cols}; table left unchanged", report)
-        store.commit(CLEANSED, [staged], run_id)  # at once, so that a later stop leaves it loaded
-        report.append((spec.name, raw[spec.name].count(), staged.row_count))
+        warehouse.show(saved)  # at once, so that a later stop leaves it loaded
+        report.append((spec.name, raw[spec.name].count(), saved.row_count))
+        durations.add(CLEANSED, spec.name, saved.row_count, since)
+    durations.add(CLEANSED, None, sum(r[2] for r in report), began)
     return _report(spark, report, SILVER_REPORT)
 
 
-def read_cleansed(store: TableStore) -> dict[str, DataFrame]:
+DURATIONS_REPORT = "layer string, table_name string, row_count bigint, duration_seconds bigint"
+
+
+def load_durations(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, as_of: dt.datetime | str | None = None, max_errors: int | None = None) -> DataFrame:
+    """Run the raw and the cleansed load and report how long each table and each layer took.
+
+    The durations are kept as a table too, also those of the tables loaded before a failure, which then goes on.
+    """
+    durations = Durations()
+    try:
+        bronze_load(spark, lines, warehouse, max_errors, durations)
+        silver_load(spark, warehouse.read_layer(RAW, RAW_NAMES), warehouse, as_of, durations=durations)
+    finally:
+        report = _report(spark, durations, DURATIONS_REPORT)
+        warehouse.write(RUNS, "load_durations", report)
+    return report
+
+
+def read_cleansed(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The current cleansed tables, without the load stamp."""
-    tables = store.read_layer(CLEANSED, {t.name: t.name for t in RAW_TABLES})
-    return {name: df.select(*CLEANSED_COLUMNS[name]) for name, df in tables.items()}
+    return {name: df.select(*CLEANSED_COLUMNS[name]) for name, df in warehouse.read_layer(CLEANSED, RAW_NAMES).items()}
 
 
 # -- published layer ----------------------------------------------------------
@@ -148,49 +174,79 @@ def read_cleansed(store: TableStore) -> dict[str, DataFrame]:
 GOLD_REPORT = "object_name string, row_count bigint"
 
 
-def gold_publish(spark: SparkSession, store: TableStore, run_id: str = "") -> DataFrame:
+def gold_publish(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Publish both dimensions and the fact over the current cleansed tables.
 
-    The three are written and then committed in one record, since surrogate
-    keys are renumbered on each build.  They are also registered as temporary
-    views under their names for queries in this session.
+    All three are written before any is shown, since surrogate keys are renumbered on each build.
     """
-    objects = gold.build_gold(read_cleansed(store))
-    staged = [store.stage(PUBLISHED, name, objects[name]) for name in PUBLISHED_OBJECTS]
-    store.commit(PUBLISHED, staged, run_id)
-    register_published(store)
-    return _report(spark, [(s.table, s.row_count) for s in staged], GOLD_REPORT)
+    objects = gold.build_gold(read_cleansed(warehouse))
+    saved = [warehouse.save(PUBLISHED, name, objects[name]) for name in PUBLISHED_OBJECTS]
+    warehouse.show(*saved)
+    return _report(spark, [(s.table, s.row_count) for s in saved], GOLD_REPORT)
 
 
-def register_published(store: TableStore) -> dict[str, DataFrame]:
-    """Expose the current published objects as temporary views by name."""
-    tables = store.read_layer(PUBLISHED, {n: n for n in PUBLISHED_OBJECTS})
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return tables
+# -- stored cube --------------------------------------------------------------
 
+def _checked_cube(warehouse: Warehouse, strict: bool) -> SalesCube:
+    """The cube over the published tables; when ``strict``, duplicate or missing keys stop the job."""
+    pub = warehouse.read_layer(PUBLISHED, PUBLISHED_OBJECTS)
+    if strict:
+        keys = quality.dimension_key_check(pub["dim_customers"], pub["dim_products"]).count()
+        rels = quality.cube_relationship_check(pub["fact_sales"], pub["dim_customers"], pub["dim_products"]).count()
+        if keys or rels:
+            raise LoadError(f"cube not stored: {keys} duplicate or NULL dimension keys, {rels} fact keys missing from their dimension")
+    return SalesCube(pub["fact_sales"], pub["dim_customers"], pub["dim_products"], customers_resolved=True)
 
-# -- stored cube --------------------------------------------------------------
 
-def cube_materialize(spark: SparkSession, store: TableStore, strict: bool = True, run_id: str = "") -> DataFrame:
+def cube_materialize(spark: SparkSession, warehouse: Warehouse, strict: bool = True) -> DataFrame:
     """Store the measures at product-and-customer grain.
 
     The dimension keys and the fact-to-dimension relationships are checked
     first; when ``strict`` and either check finds offenders, nothing is
     written.  Returns the stored rows.
     """
-    pub = store.read_layer(PUBLISHED, {n: n for n in PUBLISHED_OBJECTS})
-    if strict:
-        keys = quality.dimension_key_check(pub["dim_customers"], pub["dim_products"]).count()
-        rels = quality.cube_relationship_check(pub["fact_sales"], pub["dim_customers"], pub["dim_products"]).count()
-        if keys or rels:
-            raise LoadError(
-                f"cube not stored: {keys} duplicate or NULL dimension keys, "
-                f"{rels} fact keys missing from their dimension"
-            )
-    cube = SalesCube(pub["fact_sales"], pub["dim_customers"], pub["dim_products"], customers_resolved=True)
-    store.write(CUBE, CUBE_TABLE, cube.key_grain(), run_id)
-    return store.read(CUBE, CUBE_TABLE)
+    warehouse.write(CUBE, CUBE_TABLE, _checked_cube(warehouse, strict).key_grain())
+    return warehouse.read(CUBE, CUBE_TABLE)
+
+
+PROCESS_REPORT = "dimension string, attribute string, member_count bigint, members_sold bigint"
+MEMBER_TABLES = {"customers": ("dim_customers", "customer_id"), "products": ("dim_products", "product_key")}
+
+
+def cube_process(spark: SparkSession, warehouse: Warehouse, strict: bool = True) -> DataFrame:
+    """Store the members of all attributes and the measures of the published star.
+
+    Each dimension's members are stored as one row per attribute and dimension row: the member as text, the row's key,
+    and whether that key was sold.  Reports how many members each attribute has, and how many were sold.
+    Members and measures are shown together once all are written.
+    """
+    cube = _checked_cube(warehouse, strict)
+    measures = warehouse.save(CUBE, CUBE_TABLE, cube.key_grain())
+    stored, report = [measures], [("sales", "product_customer", measures.row_count, measures.row_count)]
+    for dimension, (table, key) in MEMBER_TABLES.items():
+        dim = warehouse.read(PUBLISHED, table)
+        sold = spark.table(measures.name).select(F.col(key).alias("key")).where("key is not null").distinct().withColumn("sold", F.lit(True))
+        texts = dim.select(F.col(key).alias("key"), *[F.col(a).cast("string").alias(a) for a in dim.columns])
+        members = texts.join(sold, "key", "left").withColumn("sold", F.coalesce("sold", F.lit(False))).unpivot(["key", "sold"], dim.columns, "attribute", "member")
+        stored.append(warehouse.save(CUBE, f"{dimension}_members", members, ["attribute"]))
+        distinct = spark.table(stored[-1].name).groupBy("attribute", "member").agg(F.max("sold").alias("sold"))
+        counts = {r.attribute: r for r in distinct.groupBy("attribute").agg(F.count("*").alias("n"), F.count_if("sold").alias("sold")).collect()}
+        report += [(dimension, a, counts[a].n if a in counts else 0, counts[a].sold if a in counts else 0) for a in dim.columns]
+    warehouse.show(*stored)
+    return _report(spark, report, PROCESS_REPORT)
+
+
+def stored_sales_by(warehouse: Warehouse, dimension: str, attribute: str) -> DataFrame:
+    """Measures by one attribute, answered from the stored members and measures alone."""
+    _, key = MEMBER_TABLES[dimension]
+    members = warehouse.read(CUBE, f"{dimension}_members").where(F.col("attribute") == attribute).select("key", "member")
+    # Every customer row with a sale's id counts in the star, whichever attribute is asked for.
+    sums = warehouse.read(CUBE, CUBE_TABLE)
+    if dimension == "products":
+        repeats = warehouse.read(CUBE, "customers_members").where("attribute = 'customer_id'").groupBy(F.col("key").alias("customer_id")).count()
+        sums = sums.join(repeats, "customer_id", "left").withColumns({m: F.col(m) * F.coalesce("count", F.lit(1)) for m in MEASURES})
+    sums = sums.groupBy(F.col(key).alias("key")).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    return sums.join(members, "key", "left").groupBy("member").agg(*[F.sum(m).alias(m) for m in MEASURES])
 
 
 # -- whole refresh ------------------------------------------------------------
@@ -202,7 +258,7 @@ _STAGE_NAMES = ("raw", "cleansed", "published", "cube")
 def warehouse_refresh(
     spark: SparkSession,
     lines: DataFrame,
-    warehouse_dir: str,
+    database: str,
     as_of: dt.datetime | str | None = None,
     max_errors: int | None = None,
     strict: bool = False,
@@ -212,74 +268,54 @@ def warehouse_refresh(
     """Run the warehouse from raw extract lines to the stored cube.
 
     Stages run in order (raw, cleansed, published, cube), each reading only
-    what the previous one committed.  A completed stage records its row
+    what the previous one left.  A completed stage records its row
     counts under ``run_id``; naming the same ``run_id`` after a stop skips the completed stages and redoes the rest,
-    so a restart reproduces the same tables and report.  ``stop_after`` ends
+    so a restart reproduces the same tables and report.  The record also holds a count and a hash sum of the lines: a
+    ``run_id`` that was used for other lines is refused, so no delivery is taken for one already loaded.  ``stop_after`` ends
     the run after the named stage, as an operator would between stages.
     """
     stamp = as_of_value(as_of)
     run = run_id or uuid.uuid4().hex  # an unnamed run never takes over from another
-    store = TableStore(spark, warehouse_dir)
-    done = _completed_stages(store, run)
+    warehouse = Warehouse(spark, database)
+    delivery = lines.agg(F.count("*"), F.sum(F.xxhash64("source_file", "line_no", "line").cast("decimal(38,0)"))).first()
+    delivery = ":".join(map(str, delivery))
+    steps = f"{database}.refresh_steps"
+    done: dict[str, list[tuple]] = {}
+    if spark.catalog.tableExists(steps):
+        for r in spark.table(steps).where(F.col("run_id") == run).collect():
+            if r.delivery != delivery:
+                raise LoadError(f"run {run} has loaded another delivery; name a new run")
+            done.setdefault(r.stage, []).append((r.stage, r.table_name, r.row_count))
     report: list[tuple] = []
-    redo = False
     for stage in _STAGE_NAMES:
-        if stage in done and not redo:
-            report.extend(done[stage])
-            continue
-        redo = True
-        rows = _run_stage(spark, stage, lines, store, stamp, max_errors, strict, run)
-        _record_stage(spark, store, stage, rows, run)
-        report.extend(rows)
+        if stage not in done:
+            rows = _run_stage(spark, stage, lines, warehouse, stamp, max_errors, strict)
+            record = _report(spark, rows, REFRESH_REPORT).select(F.lit(run).alias("run_id"), F.lit(delivery).alias("delivery"), "*")
+            record.coalesce(1).write.mode("append").saveAsTable(steps)
+            done = {k: v for k, v in done.items() if k in _STAGE_NAMES[: _STAGE_NAMES.index(stage)]} | {stage: rows}
+        report.extend(done[stage])
         if stage == stop_after:
             break
     return _report(spark, report, REFRESH_REPORT)
 
 
-def _run_stage(spark, stage, lines, store, stamp, max_errors, strict, run) -> list[tuple]:
+def _run_stage(spark, stage, lines, warehouse, stamp, max_errors, strict) -> list[tuple]:
     if stage == "raw":
-        rep = bronze_load(spark, lines, store, max_errors, run)
-        return [("raw", r.table_name, r.rows_loaded) for r in rep.collect()]
+        return [(stage, r.table_name, r.rows_loaded) for r in bronze_load(spark, lines, warehouse, max_errors).collect()]
     if stage == "cleansed":
-        raw = store.read_layer(RAW, {t.name: t.name for t in RAW_TABLES})
-        rep = silver_load(spark, raw, store, stamp, run)
-        return [("cleansed", r.table_name, r.rows_out) for r in rep.collect()]
+        report = silver_load(spark, warehouse.read_layer(RAW, RAW_NAMES), warehouse, stamp)
+        return [(stage, r.table_name, r.rows_out) for r in report.collect()]
     if stage == "published":
-        rep = gold_publish(spark, store, run)
-        return [("published", r.object_name, r.row_count) for r in rep.collect()]
-    cube_materialize(spark, store, strict, run)
-    return [("cube", CUBE_TABLE, store.current(CUBE)[CUBE_TABLE][1])]
-
-
-def _record_stage(spark, store: TableStore, stage: str, rows: list[tuple], run: str) -> None:
-    """Write a stage's report rows as its completion record for ``run``."""
-    path = f"{store.root}/{STAGES}/{run.replace(':', '-')}/{stage}"
-    spark.createDataFrame(rows, REFRESH_REPORT).coalesce(1).write.mode("overwrite").json(path)
-
-
-def _completed_stages(store: TableStore, run: str) -> dict[str, list[tuple]]:
-    path = f"{store.root}/{STAGES}/{run.replace(':', '-')}"
-    try:
-        recs = store.spark.read.schema(REFRESH_REPORT).json(f"{path}/*").collect()
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e):
-            return {}
-        raise
-    out: dict[str, list[tuple]] = {}
-    for r in recs:
-        out.setdefault(r.stage, []).append((r.stage, r.table_name, r.row_count))
-    return out
+        return [(stage, r.object_name, r.row_count) for r in gold_publish(spark, warehouse).collect()]
+    return [(stage, CUBE_TABLE, cube_materialize(spark, warehouse, strict).count())]
 
 
 # -- appending loader ---------------------------------------------------------
 
-def append_load(store: TableStore, table: str, df: DataFrame, times: int = 1) -> DataFrame:
+def append_load(warehouse: Warehouse, table: str, df: DataFrame, times: int = 1) -> DataFrame:
     """Append ``df`` to ``table`` ``times`` times without truncating, matching
     columns by name, as the per-table loaders do; each run adds a copy."""
+    name = warehouse.name("appended", table)
     for _ in range(times):
-        store.append(CLEANSED, table, df)
-    return store.read(CLEANSED, table)
-
-
-# The raw tables are the accepted extract rows: CTEs named after them shadow
-# the given tables, so every layer's SQL runs over the parsed extract.
+        df.write.mode("append").saveAsTable(name)
+    return warehouse.spark.table(name)

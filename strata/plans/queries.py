@@ -1,8 +1,8 @@
 """Named reports of the warehouse.
 
 Each function takes a Spark session and the folder holding the raw tables
-(``crm_cust_info.parquet`` and so on) and returns a lazy DataFrame; nothing
-is collected.  Layers are built on demand from the raw tables, with the load
+(``crm_cust_info.parquet`` and so on) and returns a lazy DataFrame; only small
+reports and bounds are collected.  Layers are built on demand from the raw tables, with the load
 time fixed to ``REPORT_AS_OF`` unless ``as_of`` is given, so reruns agree.
 Jobs that write tables (the loads, publishing, the stored cube and the
 stream) live in ``strata.plans.pipeline`` and ``strata.streaming``.
@@ -396,8 +396,7 @@ def sales_reconciliation(spark: SparkSession, source_dir: str, as_of=REPORT_AS_O
 
 
 # -- load jobs ------------------------------------------------------------------
-# Each runs its job into a fresh folder under the session's shared folder and
-# returns the job's report, or the table it stored.
+# Each runs its job into a fresh catalog database and returns the job's report, or the table it stored.
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     from strata.sources.extract import EXTRACT_SCHEMA
@@ -411,11 +410,11 @@ def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return read_raw(spark, source_dir)
 
 
-def _new_store(spark: SparkSession, kind: str):
-    from strata.config import new_run_folder
-    from strata.sources.store import TableStore
+def _new_warehouse(spark: SparkSession, kind: str):
+    from strata.config import new_database_name
+    from strata.sources.warehouse import Warehouse
 
-    return TableStore(spark, new_run_folder(spark, kind))
+    return Warehouse(spark, new_database_name(kind))
 
 
 def extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,61 +426,75 @@ def extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_load(spark: SparkSession, source_dir: str, max_errors: int | None = None) -> DataFrame:
     from strata.plans import pipeline
 
-    return pipeline.bronze_load(spark, _lines(spark, source_dir), _new_store(spark, "raw-load"), max_errors)
+    return pipeline.bronze_load(spark, _lines(spark, source_dir), _new_warehouse(spark, "raw_load"), max_errors)
 
 
 def silver_load(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     from strata.plans import pipeline
 
-    return pipeline.silver_load(spark, _raw_tables(spark, source_dir), _new_store(spark, "cleansed-load"), as_of)
+    return pipeline.silver_load(spark, _raw_tables(spark, source_dir), _new_warehouse(spark, "cleansed_load"), as_of)
 
 
-def _published_store(spark: SparkSession, source_dir: str, as_of):
+def _published_warehouse(spark: SparkSession, source_dir: str, as_of):
     from strata.plans import pipeline
 
-    store = _new_store(spark, "publish")
-    pipeline.silver_load(spark, _raw_tables(spark, source_dir), store, as_of, validate=False)
-    return store
+    warehouse = _new_warehouse(spark, "publish")
+    pipeline.silver_load(spark, _raw_tables(spark, source_dir), warehouse, as_of, validate=False)
+    return warehouse
 
 
 def gold_publish(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     from strata.plans import pipeline
 
-    return pipeline.gold_publish(spark, _published_store(spark, source_dir, as_of))
+    return pipeline.gold_publish(spark, _published_warehouse(spark, source_dir, as_of))
 
 
 def cube_materialize(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF, strict: bool = False) -> DataFrame:
     from strata.plans import pipeline
 
-    store = _published_store(spark, source_dir, as_of)
-    pipeline.gold_publish(spark, store)
-    return pipeline.cube_materialize(spark, store, strict=strict)
+    warehouse = _published_warehouse(spark, source_dir, as_of)
+    pipeline.gold_publish(spark, warehouse)
+    return pipeline.cube_materialize(spark, warehouse, strict=strict)
 
 
 def materialized_sales_by_country(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     from strata.plans import pipeline
 
-    store = _published_store(spark, source_dir, as_of)
-    pipeline.gold_publish(spark, store)
-    stored = pipeline.cube_materialize(spark, store, strict=False)
-    pub = store.read_layer(pipeline.PUBLISHED, {n: n for n in pipeline.PUBLISHED_OBJECTS})
+    warehouse = _published_warehouse(spark, source_dir, as_of)
+    pipeline.gold_publish(spark, warehouse)
+    stored = pipeline.cube_materialize(spark, warehouse, strict=False)
+    pub = warehouse.read_layer(pipeline.PUBLISHED, pipeline.PUBLISHED_OBJECTS)
     return reports.materialized_sales_by_country(stored, pub["dim_customers"], pub["dim_products"])
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    from strata.config import new_run_folder
+    from strata.config import new_database_name
     from strata.plans import pipeline
 
-    return pipeline.warehouse_refresh(
-        spark, _lines(spark, source_dir), new_run_folder(spark, "refresh"), as_of, max_errors=None, strict=False
-    )
+    return pipeline.warehouse_refresh(spark, _lines(spark, source_dir), new_database_name("refresh"), as_of, max_errors=None, strict=False)
+
+
+def cube_process(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF, strict: bool = False) -> DataFrame:
+    """Store all attribute members and the measures of the published star; members per attribute."""
+    from strata.plans import pipeline
+
+    warehouse = _published_warehouse(spark, source_dir, as_of)
+    pipeline.gold_publish(spark, warehouse)
+    return pipeline.cube_process(spark, warehouse, strict=strict)
+
+
+def load_durations(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Measured duration of the raw and the cleansed load, per table and layer."""
+    from strata.plans import pipeline
+
+    return pipeline.load_durations(spark, _lines(spark, source_dir), _new_warehouse(spark, "durations"), as_of)
 
 
 def append_load(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     from strata.plans import pipeline
 
     demographics = Layers(spark, source_dir, as_of).demographics
-    return pipeline.append_load(_new_store(spark, "append"), "erp_cust_az12", demographics, times=2)
+    return pipeline.append_load(_new_warehouse(spark, "append"), "erp_cust_az12", demographics, times=2)
 
 
 def sales_extract_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Sources and sinks: raw tables, raw extract text, and the table store."""
+"""Sources and sinks: raw tables, raw extract text, and the warehouse in the catalog."""
