@@ -22,7 +22,7 @@ from strata.functions import visible_length
 from strata.operators.cube import SalesCube
 from strata.plans import gold, quality, silver
 from strata.schemas import CLEANSED_COLUMNS, CLEANSED_TEXT_LIMITS, DEFAULT_TEXT_LIMIT, MEASURES, RAW_TABLES
-from strata.sources import extract
+from strata.sources import delivery, extract
 from strata.sources.warehouse import Warehouse
 
 RAW, CLEANSED, PUBLISHED, CUBE, QUARANTINE, STAGING, RUNS = "raw", "cleansed", "published", "cube", "quarantine", "staging", "runs"
@@ -92,6 +92,27 @@ def bronze_load(
     return _report(spark, report, BRONZE_REPORT)
 
 
+FILES_REPORT = "source_file string, table_name string, lines_read bigint, rows_loaded bigint, rows_rejected bigint, first_rejected_line bigint"
+
+
+def extract_files_load(spark: SparkSession, folder: str, warehouse: Warehouse, max_errors: int | None = 10) -> DataFrame:
+    """Load the six raw tables from a folder of delivered CSV files, and report per file.
+
+    Files feed tables, and lines are checked, as in ``bronze_load``.  Each file that feeds a table has a row, also if it holds
+    nothing but a header: its data lines, how many were loaded and rejected, and the number of the first rejected line.
+    """
+    lines = delivery.numbered_lines(spark, folder)
+    numbered = spark.table(warehouse.save(STAGING, "numbered_lines", lines).name)
+    bronze_load(spark, numbered, warehouse, max_errors)
+    name = extract.file_name(F.col("source_file"))
+    table = F.coalesce(*[F.when(name == t.file_name, F.lit(t.name)) for t in RAW_TABLES])
+    files = numbered.groupBy("source_file").agg(F.count_if(extract.is_data_line()).alias("lines_read")).withColumn("table_name", table).where("table_name is not null")
+    bad = warehouse.read(QUARANTINE, "extract_rejects").groupBy("source_file").agg(F.count("*").alias("bad"), F.min("line_no").alias("first_rejected_line"))
+    joined = files.join(bad, "source_file", "left").withColumn("rows_rejected", F.coalesce("bad", F.lit(0)))
+    loaded = (F.col("lines_read") - F.col("rows_rejected")).alias("rows_loaded")
+    return joined.select("source_file", "table_name", "lines_read", loaded, "rows_rejected", "first_rejected_line")
+
+
 # -- cleansed layer -----------------------------------------------------------
 
 SILVER_REPORT = "table_name string, rows_in bigint, rows_out bigint"
@@ -277,20 +298,20 @@ def warehouse_refresh(
     stamp = as_of_value(as_of)
     run = run_id or uuid.uuid4().hex  # an unnamed run never takes over from another
     warehouse = Warehouse(spark, database)
-    delivery = lines.agg(F.count("*"), F.sum(F.xxhash64("source_file", "line_no", "line").cast("decimal(38,0)"))).first()
-    delivery = ":".join(map(str, delivery))
+    content = lines.agg(F.count("*"), F.sum(F.xxhash64("source_file", "line_no", "line").cast("decimal(38,0)"))).first()
+    content = ":".join(map(str, content))
     steps = f"{database}.refresh_steps"
     done: dict[str, list[tuple]] = {}
     if spark.catalog.tableExists(steps):
         for r in spark.table(steps).where(F.col("run_id") == run).collect():
-            if r.delivery != delivery:
+            if r.delivery != content:
                 raise LoadError(f"run {run} has loaded another delivery; name a new run")
             done.setdefault(r.stage, []).append((r.stage, r.table_name, r.row_count))
     report: list[tuple] = []
     for stage in _STAGE_NAMES:
         if stage not in done:
             rows = _run_stage(spark, stage, lines, warehouse, stamp, max_errors, strict)
-            record = _report(spark, rows, REFRESH_REPORT).select(F.lit(run).alias("run_id"), F.lit(delivery).alias("delivery"), "*")
+            record = _report(spark, rows, REFRESH_REPORT).select(F.lit(run).alias("run_id"), F.lit(content).alias("delivery"), "*")
             record.coalesce(1).write.mode("append").saveAsTable(steps)
             done = {k: v for k, v in done.items() if k in _STAGE_NAMES[: _STAGE_NAMES.index(stage)]} | {stage: rows}
         report.extend(done[stage])

@@ -429,6 +429,15 @@ def bronze_load(spark: SparkSession, source_dir: str, max_errors: int | None = N
     return pipeline.bronze_load(spark, _lines(spark, source_dir), _new_warehouse(spark, "raw_load"), max_errors)
 
 
+def delivery_merge(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Merge the folder's extract lines, as a new delivery, into a warehouse opened from its raw tables."""
+    from strata.plans import merge
+
+    warehouse = _new_warehouse(spark, "merge")
+    merge.open_warehouse(warehouse, _raw_tables(spark, source_dir), as_of)
+    return merge.delivery_merge(spark, _lines(spark, source_dir), warehouse, as_of)
+
+
 def silver_load(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     from strata.plans import pipeline
 
