@@ -122,7 +122,7 @@ class SalesCube:
 
         base = self.facts.select("product_key", F.col("customer_id").alias(_REF), *measures)
         if prod_attrs:
-            dim = broadcast_if_small(self.dim_products.select(F.col("product_key").alias("__product"), *prod_attrs))
+            dim = broadcast_if_small(self.dim_products.select(F.col("product_key").alias("__product"), *prod_attrs), row_bytes=32 * (2 + len(prod_attrs)))
             base = base.join(dim, base["product_key"] == dim["__product"], "left").drop("__product")
         for attr in [a for a in members if a in PRODUCT_ATTRIBUTES]:
             base = base.where(_members_filter(F.col(attr), members[attr]))
@@ -134,7 +134,7 @@ class SalesCube:
             dim = self.dim_customers.select(F.col("customer_id").alias("__cid"), *cust_attrs)
             if not self.customers_resolved:
                 dim = dim.withColumn(_MULT, F.count(F.lit(1)).over(Window.partitionBy("__cid")))
-            dim = broadcast_if_small(dim)
+            dim = broadcast_if_small(dim, row_bytes=32 * (2 + len(cust_attrs)))
             joined = pre.join(dim, pre[_REF] == dim["__cid"], "left")
             weight = None if self.customers_resolved else F.coalesce(F.col(_MULT), F.lit(1))
         else:
@@ -150,15 +150,16 @@ class SalesCube:
         aggs = [F.sum(F.col(x) if weight is None else F.col(x) * weight).alias(x) for x in measures]
         if grouping_sets is None:
             return joined.groupBy(*by).agg(*aggs).select(*by, *measures)
-        columns = [*by, *[f"{a}_total" for a in by], *measures]
-        parts = []
-        if sets := [[F.col(a) for a in s] for s in grouping_sets if s]:
-            flags = [(F.grouping(a) == 1).alias(f"{a}_total") for a in by]
-            parts.append(joined.groupingSets(sets, *by).agg(*aggs, *flags).select(columns))
-        if any(not s for s in grouping_sets):  # a plain total has its row even when nothing was sold
-            nulls = {a: F.lit(None).cast(joined.schema[a].dataType) for a in by}
-            parts.append(joined.agg(*aggs).withColumns(nulls | {f"{a}_total": F.lit(True) for a in by}).select(columns))
-        return reduce(DataFrame.unionAll, parts)
+        values = {x: F.col(x) if weight is None else F.col(x) * weight for x in measures}
+        rows = joined.select(*by, *[v.alias(x) for x, v in values.items()], F.lit(True).alias("__sold"))
+        # A grand total has its row even when nothing was sold, so one blank row goes along, which no other level shows.
+        blank = rows.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
+        flags = {a: F.grouping(a) == 1 for a in by}
+        sums = [F.sum(x).alias(x) for x in measures]
+        sets = [[F.col(a) for a in s] for s in grouping_sets]
+        out = rows.unionAll(blank).groupingSets(sets, *by).agg(*sums, *[f.alias(f"{a}_total") for a, f in flags.items()], F.count("__sold").alias("__rows"))
+        total = reduce(Column.__and__, [F.col(f"{a}_total") for a in by], F.lit(True))
+        return out.where((F.col("__rows") > 0) | total).select(*by, *[f"{a}_total" for a in by], *measures)
 
 
 def dimension_members(dim: DataFrame, attr: str) -> DataFrame:

@@ -8,7 +8,7 @@ always built together with its dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import match_key, resolve_gender
@@ -147,6 +147,23 @@ def sales_star(fact: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> Dat
     return star.select(*FACT_SALES_COLUMNS, *cust_attrs, *prod_attrs)
 
 
+def star_of_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:
+    """The star straight from cleansed sales lines, with one lookup of each dimension.
+
+    Equals ``sales_star`` over ``fact_sales``: a customer with several rows repeats its lines once per row in the fact
+    and once more in the star, so here each matching row is repeated as often as the customer has rows.
+    """
+    own = Window.partitionBy("customer_id")
+    cust = dim_cust.withColumn("__times", F.count(F.lit(1)).over(own)).withColumn("__customer", c("customer_id"))
+    prod = dim_prod.withColumn("__product", match_key(c("product_number")))
+    star = sales.withColumn("__product", match_key(c("sls_prd_key"))).join(broadcast_if_small(prod, row_bytes=256), "__product", "left")
+    star = star.join(broadcast_if_small(cust, row_bytes=256), c("sls_cust_id") == c("__customer"), "left")
+    star = star.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("__times", F.lit(1)).cast("int"))))
+    lines = {"order_number": "sls_ord_num", "order_date": "sls_order_dt", "shipping_date": "sls_ship_dt", "due_date": "sls_due_dt", "sales_amount": "sls_sales", "quantity": "sls_quantity", "price": "sls_price"}
+    attributes = [x for x in DIM_CUSTOMERS_COLUMNS + DIM_PRODUCTS_COLUMNS if x not in FACT_SALES_COLUMNS]
+    return star.select(*[c(lines.get(x, x)).alias(x) for x in FACT_SALES_COLUMNS], *attributes)
+
+
 def build_gold(cleansed: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The three published objects over one set of cleansed tables."""
     d_cust = dim_customers(cleansed["crm_cust_info"], cleansed["erp_cust_az12"], cleansed["erp_loc_a101"])

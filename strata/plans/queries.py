@@ -125,7 +125,7 @@ def fact_sales(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> Data
 
 def sales_star(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     w = Layers(spark, source_dir, as_of)
-    return gold.sales_star(w.fact_sales, w.dim_customers, w.dim_products)
+    return gold.star_of_sales(w.sales, w.dim_customers, w.dim_products)
 
 
 def sales_by_order_year(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:

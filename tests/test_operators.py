@@ -9,6 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators import number_rows
+from strata.operators.cube import SalesCube
+from strata.plans import gold
 from strata.plans import queries as q
 from strata.plans.gold import sales_star
 from strata.plans.reports import cube_from_sales
@@ -75,3 +77,22 @@ def test_flagship_scan_reads_only_needed_columns(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     sales_scan = [line for line in plan.splitlines() if "crm_sales_details" in line]
     assert sales_scan and all("sls_ord_num" not in line and "sls_due_dt" not in line for line in sales_scan)
+
+
+def test_star_of_sales_equals_star_of_facts(spark, layers):
+    one = gold.star_of_sales(layers.sales, layers.dim_customers, layers.dim_products)
+    two = sales_star(layers.fact_sales, layers.dim_customers, layers.dim_products)
+    assert one.columns == two.columns and one.count() == two.count()
+    hashed = F.sum(F.xxhash64(*one.columns).cast("decimal(38,0)"))
+    assert one.agg(hashed).first() == two.agg(hashed).first()
+
+
+def test_subtotals_scan_sales_once_and_an_empty_cube_has_its_total(spark, layers):
+    cube = layers.cube
+    sets = [["country", "category"], ["country"], []]
+    plan = cube.measures(["country", "category"], grouping_sets=sets)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sls_prd_key") > 0 and plan.count("Relation [sls_ord_num") == 1
+    none = SalesCube(cube.facts.where("false"), cube.dim_customers, cube.dim_products, cube.customers_resolved)
+    found = none.measures(["country", "category"], grouping_sets=sets).collect()
+    assert [tuple(r) for r in found] == [(None, None, True, True, None, None, None)]
+    assert none.measures(["country"], grouping_sets=[["country"]]).collect() == []
