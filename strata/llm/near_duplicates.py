@@ -198,7 +198,7 @@ def _close_in_groups(threshold: Fraction, most: int):
             group, size, key, joined = (table.column(c).to_numpy() for c in ("members", "size", "key", "component"))
             raw = [np.frombuffer(x, np.uint64)[None, :] for x in table.column("sketch").to_pylist()]
             starts = [*np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])), len(group)]
-            found = [np.zeros((0, 3), np.int64)]
+            found = [np.zeros((0, 4), np.int64)]
             for first, last in zip(starts, starts[1:], strict=False):
                 limit = first + np.searchsorted(size[first:last], [int(s / threshold) for s in size[first:last]], side="right")
                 hi = first
@@ -216,9 +216,9 @@ def _close_in_groups(threshold: Fraction, most: int):
                         other, differ = other[close], differ[close]
                         more = len(other) > most
                         other = key[other[np.argsort(differ, kind="stable")[:most]]]
-                        found.append(np.stack([np.minimum(other, key[i]), np.maximum(other, key[i]), np.full(len(other), more)], axis=1))
+                        found.append(np.stack([np.full(len(other), group[i]), np.minimum(other, key[i]), np.maximum(other, key[i]), np.full(len(other), more)], axis=1))
             pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0)], names=["a", "b", "more"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(pairs[:, k]) for k in range(3)), pa.array(pairs[:, 3] > 0)], names=["members", "a", "b", "more"])
 
     return run
 
@@ -295,11 +295,13 @@ def near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFra
         apart = placed.groupBy("members").agg((F.min("component") != F.max("component")).alias("apart")).where("apart")
         grouped = placed.join(apart, "members", "left_semi").join(classes, "key")
         grouped = grouped.select("members", "size", "key", "component", "sketch").repartition("members").sortWithinPartitions("members", "size")
-        close = written(grouped.mapInArrow(_close_in_groups(threshold, most), "a long, b long, more boolean"), "close_pairs")
+        close = written(grouped.mapInArrow(_close_in_groups(threshold, most), "members long, a long, b long, more boolean"), "close_pairs")
         pairs = written(close.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "untried_pairs")
         links = written(links.union(verified(pairs)), "links")
         found = written(components(links), "components")
-        if close.where("more").isEmpty():
+        # All pairs of the other groups have been tried.
+        members = written(members.join(close.where("more").select("members").distinct(), "members", "left_semi"), "members")
+        if members.isEmpty():
             break
         tried, most = written(tried.union(pairs), "tried_pairs"), most * 8
 
