@@ -13,11 +13,12 @@ compares all documents with each other:
    to all documents they agree on ``k``.  Documents of a size band meet on equal
    cells; one that meets others on fewer than ``k`` cells has no partner, which
    rules out documents that merely share a passage.
-3. A group of documents that meet is first linked to one member only.  Only
-   members that this leaves apart are compared with the others, by the Hamming
-   distance of sketches, which rules out most pairs without their sets.  The closest
-   pairs are tried first, and only what they leave apart is tried further.
-4. What remains is verified on the sets themselves.
+3. A group of documents that meet is first linked to one member only: sketches rule
+   out most pairs, and the sets themselves decide the rest.
+4. Groups that this leaves apart are gathered with those they overlap, so that no pair
+   is looked at twice, and cut into blocks.  Each pair of blocks is one piece of work: it
+   compares only documents that no link joins yet, the closest sketches first, and
+   returns no more links than it has documents.
 """
 
 from __future__ import annotations
@@ -38,10 +39,11 @@ WIDTH = 5
 THRESHOLD = Fraction(3, 4)
 # Document ids are broadcast up to this many (16 bytes each); beyond it the join shuffles.
 BROADCAST_IDS = 1_000_000
-# Partners that a member of a group is tried with first; eight times as many in each further round.
-CLOSEST = 2
-# Members of a group compared with all others at a time.
-BLOCK = 256
+# Shingles in one block of a gathered group, where every document counts for ``DOCUMENT`` more: 32 MB, or 8,192 documents.
+BLOCK = 1 << 22
+DOCUMENT = 512
+# Documents of a block compared with all others at a time.
+ROWS = 256
 
 
 def _band(size: int) -> int:
@@ -187,38 +189,53 @@ def _close_pairs(threshold: Fraction):
     return run
 
 
-def _close_in_groups(threshold: Fraction, most: int):
-    """Of rows sorted by group and size: pairs in a group that no link joins yet and whose sketches are close.
+def _similar(x: np.ndarray, y: np.ndarray, threshold: Fraction) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both * threshold.denominator >= threshold.numerator * (len(x) + len(y) - both)
 
-    Each member is paired with its ``most`` closest ones among those that follow it; ``more`` tells whether it has others.
+
+def _joining(sets: list[np.ndarray], component: np.ndarray, block: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int]]:
+    """Links that join all components which similar sets connect, as positions in ``sets``.
+
+    The sets are sorted by size and lie in one block, or in two of which only pairs across count.
     """
+    component, across = component.copy(), block.min() != block.max()
+    size = np.array([len(s) for s in sets])
+    limit = np.searchsorted(size, size * threshold.denominator // threshold.numerator, side="right")
+    raw = [np.frombuffer(_sketch(s), np.uint64)[None, :] for s in sets]
+    hi = 0
+    while (lo := hi) < len(sets):
+        width = raw[lo].shape[1]
+        while hi < min(lo + ROWS, len(sets)) and raw[hi].shape[1] == width:
+            hi += 1
+        sketches = np.concatenate([_folded(s, width) for s in raw[lo : limit[hi - 1]]])
+        for i in range(lo, hi):
+            other = np.arange(i + 1, limit[i])
+            other = other[(component[other] != component[i]) & ((block[other] != block[i]) | (not across))]
+            differ = np.bitwise_count(sketches[other - lo] ^ sketches[i - lo]).sum(axis=1, dtype=np.int64)
+            close = _close(size[i], size[other], differ, threshold)
+            other = other[close][np.argsort(differ[close], kind="stable")]
+            while len(other):
+                j, other = other[0], other[1:]
+                if _similar(sets[i], sets[j], threshold):
+                    yield i, j
+                    component[component == component[j]] = component[i]
+                    other = other[component[other] != component[i]]
+
+
+def _joining_links(threshold: Fraction):
+    """From rows sorted by task and size, the links that join each task's components."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _groups(batches, "members", 20_000):
-            group, size, key, joined = (table.column(c).to_numpy() for c in ("members", "size", "key", "component"))
-            raw = [np.frombuffer(x, np.uint64)[None, :] for x in table.column("sketch").to_pylist()]
-            starts = [*np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])), len(group)]
-            found = [np.zeros((0, 4), np.int64)]
-            for first, last in zip(starts, starts[1:], strict=False):
-                limit = first + np.searchsorted(size[first:last], [int(s / threshold) for s in size[first:last]], side="right")
-                hi = first
-                while (lo := hi) < last:
-                    width = raw[lo].shape[1]
-                    hi = lo + 1
-                    while hi < min(lo + BLOCK, last) and raw[hi].shape[1] == width:
-                        hi += 1
-                    sketches = np.concatenate([_folded(s, width) for s in raw[lo : limit[hi - 1 - first]]])
-                    for i in range(lo, hi):
-                        other = np.arange(i + 1, limit[i - first])
-                        other = other[joined[other] != joined[i]]
-                        differ = np.bitwise_count(sketches[other - lo] ^ sketches[i - lo]).sum(axis=1, dtype=np.int64)
-                        close = _close(size[i], size[other], differ, threshold)
-                        other, differ = other[close], differ[close]
-                        more = len(other) > most
-                        other = key[other[np.argsort(differ, kind="stable")[:most]]]
-                        found.append(np.stack([np.full(len(other), group[i]), np.minimum(other, key[i]), np.maximum(other, key[i]), np.full(len(other), more)], axis=1))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([*(pa.array(pairs[:, k]) for k in range(3)), pa.array(pairs[:, 3] > 0)], names=["members", "a", "b", "more"])
+        for table in _groups(batches, "task", 1):
+            task, key, component, block = (table.column(c).to_numpy() for c in ("task", "key", "component", "block"))
+            starts = [*np.flatnonzero(np.concatenate([[True], task[1:] != task[:-1]])), len(task)]
+            links = []
+            for a, b in zip(starts, starts[1:], strict=False):
+                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles").slice(a, b - a)]
+                links += [(key[a + i], key[a + j]) for i, j in _joining(sets, component[a:b], block[a:b], threshold)]
+            pairs = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return run
 
@@ -231,11 +248,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _linked(threshold: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist(), strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both * threshold.denominator >= threshold.numerator * (len(x) + len(y) - both))
+            sets = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(c)] for c in ("set_a", "set_b"))
+            keep = [_similar(x, y, threshold) for x, y in zip(*sets, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -273,37 +287,33 @@ def near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFra
         "meetings",
     )
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs, "pairs")
-        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    def sets_of(keys: DataFrame) -> DataFrame:
         ids = written(classes.join(keys, "key", "left_semi").select("key", F.col("first_id").alias("doc_id")), "compared")
         ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-        sets = written(docs.join(ids, "doc_id").select("key", "text").mapInArrow(_shingle_sets, "key long, shingles binary"), "sets")
-        return _with_both(pairs, sets, {"shingles": "set"}).mapInArrow(_linked(threshold), "a long, b long")
+        return docs.join(ids, "doc_id").select("key", "text").mapInArrow(_shingle_sets, "key long, shingles binary")
 
     sketched = _with_both(met.select("a", "b").distinct(), classes, {"size": "size", "sketch": "sketch"})
-    links = written(verified(sketched.mapInArrow(_close_pairs(threshold), "a long, b long")), "links")
-    found = components(links)
-
-    # Members that their group's first one did not link are compared with the rest of the group.  The closest come first, as
-    # one link joins whole components: so few pairs are tried, until no member has untried ones in another component.
-    members = met.where("members is not null").select("members", F.col("b").alias("key")).union(met.where("members is not null").select("members", "a")).distinct()
-    members = written(members, "members")
-    tried, most = links.limit(0), CLOSEST
-    while True:
-        placed = members.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-        apart = placed.groupBy("members").agg((F.min("component") != F.max("component")).alias("apart")).where("apart")
-        grouped = placed.join(apart, "members", "left_semi").join(classes, "key")
-        grouped = grouped.select("members", "size", "key", "component", "sketch").repartition("members").sortWithinPartitions("members", "size")
-        close = written(grouped.mapInArrow(_close_in_groups(threshold, most), "members long, a long, b long, more boolean"), "close_pairs")
-        pairs = written(close.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "untried_pairs")
-        links = written(links.union(verified(pairs)), "links")
-        found = written(components(links), "components")
-        # All pairs of the other groups have been tried.
-        members = written(members.join(close.where("more").select("members").distinct(), "members", "left_semi"), "members")
-        if members.isEmpty():
-            break
-        tried, most = written(tried.union(pairs), "tried_pairs"), most * 8
+    pairs = written(sketched.mapInArrow(_close_pairs(threshold), "a long, b long"), "pairs")
+    sets = written(sets_of(pairs.select(F.col("a").alias("key")).union(pairs.select("b"))), "sets")
+    links = written(_with_both(pairs, sets, {"shingles": "set"}).mapInArrow(_linked(threshold), "a long, b long"), "links")
+    found = written(components(links), "components")
+
+    # Groups with members in several components, gathered with all groups that share one of these.
+    groups = met.where("members is not null")
+    for side in ("a", "b"):
+        groups = groups.join(found.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
+    groups = written(groups.select("members", "a", "b", F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b")), "groups")
+    apart = groups.join(groups.where("in_a != in_b").select("members").distinct(), "members", "left_semi")
+    gathered = components(apart.select(F.col("in_a").alias("a"), F.col("in_b").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("gathered"))
+    members = apart.select(F.col("a").alias("key"), F.col("in_a").alias("component")).union(apart.select("b", "in_b")).distinct()
+    members = written(members.join(gathered, "component").join(classes.select("key", "size"), "key"), "members")
+    blocks = members.groupBy("gathered").agg(F.ceil(F.sum(F.col("size") + DOCUMENT) / BLOCK).alias("blocks"))
+    placed = members.join(blocks, "gathered").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    placed = placed.join(sets_of(members.select("key")), "key").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = placed.select(F.xxhash64("gathered", F.least("block", "other"), F.greatest("block", "other")).alias("task"), "size", "key", "component", "block", "shingles")
+    joining = placed.repartition("task").sortWithinPartitions("task", "size").mapInArrow(_joining_links(threshold), "a long, b long")
+    # Each component stays joined through its smallest node.
+    found = components(written(joining, "joining_links").union(found.select("node", "component")))
 
     named = classes.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
