@@ -11,8 +11,8 @@ compares all documents with each other:
 2. Similar sets differ in at most ``d``, a third of a set's size.  By the
    pigeonhole principle, of the first ``d + k`` filled cells in an order common
    to all documents they agree on ``k``.  Documents of a size band meet on equal
-   cells; one that meets others on fewer than ``k`` cells has no partner, which
-   rules out documents that merely share a passage.
+   cells.  Each leaves out its ``k - 1`` commonest ones, which rules out most
+   documents that merely share a passage.
 3. A group of documents that meet is first linked to one member only: sketches rule
    out most pairs, and the sets themselves decide the rest.
 4. Groups that this leaves apart are gathered with those they overlap, so that no pair
@@ -28,7 +28,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
@@ -143,14 +143,16 @@ def _groups(batches: Iterator[pa.RecordBatch], by: str, least: int = 200_000) ->
 
 
 def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by cell and key, those whose cell has several keys, once each."""
+    """Of rows sorted by cell and key, those whose cell has several keys, once each, with their number."""
     for table in _groups(batches, "cell"):
         cell, key = table.column("cell").to_numpy(), table.column("key").to_numpy()
         new = np.concatenate([[True], (cell[1:] != cell[:-1]) | (key[1:] != key[:-1])])
         cell, key = cell[new], key[new]
         same = cell[1:] == cell[:-1]
         shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        yield pa.RecordBatch.from_arrays([pa.array(cell[shared]), pa.array(key[shared])], names=["cell", "key"])
+        cell, key = cell[shared], key[shared]
+        keys = np.unique(cell, return_inverse=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(key), pa.array(keys[2][keys[1]])], names=["cell", "key", "keys"])
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,14 +280,13 @@ def near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFra
         "classes",
     )
     cells = docs.mapInArrow(_cell_rows(threshold), "cell long, key long").repartition("cell").sortWithinPartitions("cell", "key")
-    shared = written(cells.mapInArrow(_shared_cells, "cell long, key long"), "shared_cells")
-    # A partner is at least three quarters as large, and so is its share of spare cells.
+    shared = written(cells.mapInArrow(_shared_cells, "cell long, key long, keys long"), "shared_cells")
+    # A partner is at least three quarters as large, and so is its share of spare cells.  As similar sets agree on that many
+    # cells, they still meet on the rarest of these when each leaves out one fewer of its commonest.
     least = F.floor(F.floor(F.col("size") * float(threshold)) / 8) + 1
-    partnered = shared.groupBy("key").count().join(classes.select("key", "size"), "key").where(F.col("count") >= least).select("key")
-    met = written(
-        shared.join(partnered, "key", "left_semi").repartition("cell").sortWithinPartitions("cell", "key").mapInArrow(_meetings, "members long, a long, b long").distinct(),
-        "meetings",
-    )
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("keys"), "cell"))
+    telling = shared.join(classes.select("key", "size"), "key").withColumn("rank", rank).where(F.col("rank") >= least).select("cell", "key")
+    met = written(telling.repartition("cell").sortWithinPartitions("cell", "key").mapInArrow(_meetings, "members long, a long, b long").distinct(), "meetings")
 
     def sets_of(keys: DataFrame) -> DataFrame:
         ids = written(classes.join(keys, "key", "left_semi").select("key", F.col("first_id").alias("doc_id")), "compared")
