@@ -13,10 +13,16 @@ def _lowest_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node with an edge down (from ``a`` to ``b``) has no other edge."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down")).union(edges.select("b", F.lit(0)))
+    return ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("down").alias("down")).where("down = 1 and edges > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (columns ``a``, ``b``) with the smallest node it reaches.
 
-    Alternates two star contractions until nothing changes: every node first
+    Alternates two star contractions until only stars are left: every node first
     hands its larger neighbours, then its smaller ones, to the smallest of them.
     Each round works on edges only, with minima combined before the shuffle, so
     a node with very many neighbours is no burden to one task.
@@ -25,17 +31,12 @@ def components(links: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    before = None
-    while True:
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_lowest_neighbour(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # Now every edge leads down; the smaller neighbours of a node, and itself, go to the smallest.
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = written(small.unionByName(low.withColumnRenamed("low", "b")).distinct(), "stars")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
