@@ -513,6 +513,6 @@ def sales_extract_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_folder(spark, "sales-stream")
     # A glob, since a file stream watches a folder or a pattern, not one file.
     lines = f"{source_dir.rstrip('/')}/extract_lines*.parquet"
-    query = start_sales_stream(spark, lines, f"{run}/out", f"{run}/checkpoint")
-    query.awaitTermination()
-    return read_sales_rows(spark, f"{run}/out")
+    warehouse = _new_warehouse(spark, "sales_stream")
+    start_sales_stream(warehouse, lines, f"{run}/checkpoint").awaitTermination()
+    return read_sales_rows(warehouse)
