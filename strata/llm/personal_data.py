@@ -71,7 +71,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of all well-formed items, by kind and start."""
     out = [(0, a, b) for a, b in emails(text)]
-    out += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    out += [(1, *m.span()) for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) <= 255 for p in m[0].split("."))]
     out += [(2, *m.span()) for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     out += [(3, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return out

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact counts and held-out rows.  All texts are made up for the tests."""
 
+import hashlib
 import json
 import os
 import random
@@ -8,7 +9,7 @@ from fractions import Fraction
 
 import pytest
 
-from strata.llm import compression, decontamination, line_dedup, mixing, near_duplicates, personal_data, quality, token_counts, toxicity, transcripts
+from strata.llm import compression, decontamination, line_dedup, mixing, near_duplicates, personal_data, quality, queries, token_counts, toxicity, transcripts
 
 SCHEMA = "doc_id long, text string, source string, key long, size long, label int"
 
@@ -171,6 +172,16 @@ def test_personal_data():
     assert ["pay 1234567812345678 in 2020"[a:b] for _, a, b in model.spans("pay 1234567812345678 in 2020")] == ["1234567812345678"]
 
 
+def test_personal_data_counts_each_kind(spark, scratch):
+    # Made-up items; the last text has an address part of more digits than Python turns into a number.
+    texts = ["a@b.example, c@d.example and +1 (555) 010-9999", "10.0.0.1, 10.0.0.2, 4111 1111 1111 1111", "none", None, f"{'0' * 5000}1.2.3.4"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r for r in queries.personal_data_spans(spark, scratch).collect()}
+    assert [tuple(found[i][f"n_{k}"] for k in personal_data.KINDS) for i in range(5)] == [(2, 0, 0, 1), (0, 2, 1, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 1, 0, 0)]
+    items = {0: "email:0:11,email:13:24,phone:29:46", 1: "ip:0:8,ip:10:18,card:20:39", 2: "", 3: "", 4: "ip:0:5007"}
+    assert {i: r["base_sha256"] for i, r in found.items()} == {i: hashlib.sha256(s.encode()).hexdigest() for i, s in items.items()}
+
+
 def test_personal_data_learns_rare_kinds(spark):
     rng = random.Random(10)
     filler = " ".join(["plain"] * 12)
