@@ -4,7 +4,8 @@ An exact set-similarity join over lines in DataFrame functions only.  A line's
 tokens are its distinct five-word runs, ordered by how rare they are in the
 corpus.  Similar lines must share one of their first, rarest tokens (prefix
 filter), be about as long (length filter), and have enough tokens left after the shared
-one (positional filter).  What passes is verified by Jaccard similarity.
+one (positional filter).  Of what passes, sketches of a few bytes rule out most pairs, and only the
+rest have their tokens fetched and their Jaccard similarity worked out.
 
 Equal lines are merged before the join, so very common lines cost one row there.
 A line of fewer than five words has its whole word sequence as its only token: it
@@ -26,6 +27,8 @@ SIMILAR = 0.75
 BLANKS = "\t\n\v\f\r"
 # Token counts are kept per hash bucket, so that their table has one size for any corpus.
 BUCKETS = 1 << 16
+# Sketches of lines have so many parts of 64 bits.
+SKETCH_PARTS = 4
 # Places of lines to verify are broadcast up to this many (16 bytes each).
 BROADCAST_LINES = 1_000_000
 
@@ -54,6 +57,20 @@ def _tokens(form: Callable[[Column], Column] = lambda token: token) -> Column:
     return F.array_distinct(F.slice(runs, 1, F.greatest(F.size("words") - (WIDTH - 1), F.lit(0))))
 
 
+def _sketch() -> list[Column]:
+    """The sketch of a line's ``tokens``: bits that say whether an odd number of them falls there.
+
+    A token that only one of two lines has changes one bit, so sketches never differ in more bits than lines do in tokens.
+    """
+
+    def part(k: int) -> Column:
+        own = F.filter("tokens", lambda t: F.shiftrightunsigned(t, 6).bitwiseAND(SKETCH_PARTS - 1) == k)
+        one = F.lit(1).cast("long")
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))))
+
+    return [part(k).alias(f"bits{k}") for k in range(SKETCH_PARTS)]
+
+
 def _levels(lines: DataFrame) -> Column:
     """How common tokens are, as an array by bucket of levels (a third of a power of two each) in the highest byte.
 
@@ -77,15 +94,32 @@ def _candidates(later: DataFrame, earlier: DataFrame, similar: float) -> DataFra
     return pairs.select(F.col("a.at").alias("x"), F.col("b.at").alias("y")).distinct()
 
 
-def _similar_earlier(lines: DataFrame, pairs: DataFrame, similar: float) -> DataFrame:
-    """Those ``x`` (as ``at``) whose tokens are similar to a ``y``'s."""
-    pairs = written(pairs, "line_pairs")
+def _tokens_of(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``tokens`` of every line (``at``) that occurs in ``pairs``."""
     near = written(pairs.select("x.*").union(pairs.select("y.*")).distinct(), "near_lines")
     # Finds the words without a shuffle of all lines, as long as the few to be found are a small table.
     near = F.broadcast(near) if near.count() <= BROADCAST_LINES else near
-    tokens = written(lines.join(near, ["doc_id", "line_no"], "left_semi").select(F.struct("doc_id", "line_no").alias("at"), _tokens().alias("tokens")), "near_tokens")
+    return lines.join(near, ["doc_id", "line_no"], "left_semi").select(F.struct("doc_id", "line_no").alias("at"), _tokens().alias("tokens"))
+
+
+def _with_both(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of ``found`` for either line, named with ``_x`` and ``_y``."""
     for side in ("x", "y"):
-        pairs = pairs.join(tokens.select(F.col("at").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
+        pairs = pairs.join(found.select(F.col("at").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in found.columns if c != "at"]), side)
+    return pairs
+
+
+def _close_pairs(lines: DataFrame, pairs: DataFrame, similar: float) -> DataFrame:
+    """Those ``pairs`` whose sketches don't rule out that the lines are similar."""
+    sketches = written(_tokens_of(lines, pairs).select("at", F.size("tokens").alias("size"), *_sketch()), "sketches")
+    apart = sum((F.bit_count(F.col(f"bits{k}_x").bitwiseXOR(F.col(f"bits{k}_y"))) for k in range(SKETCH_PARTS)), F.lit(0))
+    return _with_both(pairs, sketches).where(apart <= (F.col("size_x") + F.col("size_y")) * ((1 - similar) / (1 + similar)) + 1e-9).select("x", "y")
+
+
+def _similar_earlier(lines: DataFrame, pairs: DataFrame, similar: float) -> DataFrame:
+    """Those ``x`` (as ``at``) whose tokens are similar to a ``y``'s."""
+    pairs = written(_close_pairs(lines, written(pairs, "line_pairs"), similar), "close_pairs")
+    pairs = _with_both(pairs, written(_tokens_of(lines, pairs), "near_tokens"))
     both = F.size(F.array_intersect("tokens_x", "tokens_y"))
     return pairs.where(both >= similar * (F.size("tokens_x") + F.size("tokens_y") - both)).select(F.col("x").alias("at")).distinct()
 

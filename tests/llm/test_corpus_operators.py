@@ -89,6 +89,20 @@ def test_line_dedup_removes_equal_short_lines(spark):
     assert rows(found, "removed_lines", "text") == {1: ([], texts[1]), 2: ([0], "read more\n\nShare this page now"), 3: ([0, 1], "Share this page"), 4: ([0], "")}
 
 
+def test_line_dedup_rules_out_distant_lines_by_their_sketches(spark):
+    rng = random.Random(12)
+    base = words(rng, 150)
+    # Made-up lines: 30 that share a third of their words, and so some rare runs, and one nearly equal to the first.
+    texts = [" ".join(base[:50] + words(rng, 100)) for _ in range(30)]
+    texts.append(texts[0] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lines = line_dedup.line_words(docs)
+    pairs = [((b, 0), (a, 0)) for b in range(31) for a in range(b)]
+    pairs = spark.createDataFrame(pairs, "x struct<doc_id:long,line_no:int>, y struct<doc_id:long,line_no:int>")
+    assert [(r["x"]["doc_id"], r["y"]["doc_id"]) for r in line_dedup._close_pairs(lines, pairs, 0.75).collect()] == [(30, 0)]
+    assert {i: r for i, r in rows(line_dedup.dedup_lines(docs), "removed_lines").items() if r} == {30: [0]}
+
+
 def test_compression_rules(spark, none):
     rng = random.Random(2)
     texts = {0: " ".join(words(rng, 400)), 1: "again and again " * 300, 2: "".join(chr(rng.randrange(33, 0x2FFF)) for _ in range(4000)), 3: None, 4: "a b\na b\n\n\n|x| é", 5: " ".join("abcdefgh" + "xabcdefgh")}
