@@ -137,7 +137,9 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     ranked = joined.withColumn("levels", _levels(joined)).select("line", "doc_id", "line_no", _tokens(lambda t: F.get("levels", F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 8))).alias("ranked"))
     size = F.size("ranked")
     first = F.slice(F.sort_array("ranked"), 1, (size - F.ceil(size * similar) + 1).cast("int"))
-    firsts = ranked.select("line", "doc_id", "line_no", size.alias("size"), first.alias("first")).join(kinds.select("line", "at.*"), ["line", "doc_id", "line_no"], "left_semi")
+    # Each task hands on one of several equal lines at most.
+    copy = F.row_number().over(Window.partitionBy("line").orderBy("doc_id", "line_no"))
+    firsts = ranked.select("line", "doc_id", "line_no", size.alias("size"), first.alias("first")).withColumn("copy", copy).where("copy = 1")
     # A plain posexplode() would have the optimizer filter by the tokens' number first, and so work them out again.
     rows = firsts.select("doc_id", "line_no", "size", F.posexplode_outer("first").alias("place", "token"))
     # Most tokens occur in one line only and can't bring two together.
