@@ -1,4 +1,4 @@
-"""Broadcast a join side only when its counted size fits the session's limit."""
+"""Look rows up in a table: broadcast where its counted size fits the session's limit, else shuffled with frequent keys spread."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Rough bytes per row of a lookup table (a short key and a few values).
 DEFAULT_ROW_BYTES = 64
 
+# Keys looked up by many tasks each; any other key holds less than a hundredth of the rows.
+FREQUENT_KEYS = 100
+
 _row_counts: dict[tuple[int, int], int] = {}
 
 
@@ -34,6 +37,25 @@ def broadcast_if_small(df: DataFrame, row_bytes: int = DEFAULT_ROW_BYTES) -> Dat
     return F.broadcast(df) if counted_rows(df) * row_bytes <= limit_bytes else df
 
 
+def left_lookup(df: DataFrame, key: str, table: DataFrame, table_key: str, row_bytes: int = DEFAULT_ROW_BYTES) -> DataFrame:
+    """Left join of ``df`` to every row of ``table`` whose ``table_key`` equals ``key``, a whole number.
+
+    A table too large to broadcast is joined by a shuffle.  There the rows of the most frequent keys, and those
+    without a key, are dealt out over all tasks, each of which gets these keys' few rows of ``table``.
+    """
+    small = broadcast_if_small(table, row_bytes)
+    if small is not table:
+        return df.join(small, df[key] == small[table_key], "left")
+    # Several shares a task, so that chance deals them out evenly.
+    parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).count()
+    frequent = [r.key for r in counts.orderBy(F.desc("count"), "key").limit(FREQUENT_KEYS).collect()]
+    share = F.when(F.col(key).isNull() | F.col(key).isin(frequent), F.pmod(F.xxhash64(*df.columns), F.lit(parts)).cast("int")).otherwise(0)
+    shares = F.when(F.col(table_key).isin(frequent), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    rows, found = df.withColumn("__share", share), table.withColumn("__table_share", F.explode(shares))
+    return rows.join(found, (rows[key] == found[table_key]) & (rows["__share"] == found["__table_share"]), "left").drop("__share", "__table_share")
+
+
 def _bytes(text: str) -> int:
     text = text.strip().lower()
     units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key, resolve_gender
 from strata.operators import number_rows
-from strata.operators.broadcast import broadcast_if_small
+from strata.operators.broadcast import broadcast_if_small, left_lookup
 from strata.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 
 c = F.col
@@ -115,8 +115,8 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, customers: DataFrame) -> D
     only ``customer_id`` and its multiplicity are used, so the fact need not
     wait for the customer keys.  Several matches multiply the line.
     """
-    ids = broadcast_if_small(customers.select(c("customer_id").alias("__customer")))
-    joined = lookup_products(sales, dim_prod).join(ids, c("sls_cust_id") == c("__customer"), "left")
+    ids = customers.select(c("customer_id").alias("__customer"))
+    joined = left_lookup(lookup_products(sales, dim_prod), "sls_cust_id", ids, "__customer")
     return joined.select(
         c("sls_ord_num").alias("order_number"),
         "product_key",

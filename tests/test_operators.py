@@ -96,3 +96,26 @@ def test_subtotals_scan_sales_once_and_an_empty_cube_has_its_total(spark, layers
     found = none.measures(["country", "category"], grouping_sets=sets).collect()
     assert [tuple(r) for r in found] == [(None, None, True, True, None, None, None)]
     assert none.measures(["country"], grouping_sets=[["country"]]).collect() == []
+
+
+def test_left_lookup_spreads_frequent_keys(spark):
+    from strata.operators.broadcast import left_lookup
+
+    # Made-up lines: one customer holds nearly all of them; others are missing from the table, repeated there or NULL.
+    keys = [1] * 800 + [2, 3, 3, 4, None] + [None] * 200
+    lines = spark.createDataFrame(list(enumerate(keys)), "line long, customer long")
+    table = spark.createDataFrame([(1, "a"), (3, "b"), (3, "c"), (None, "d"), (9, "e")], "id long, name string")
+    expected = [(i, k, n) for i, k in enumerate(keys) for n in {1: "a", 3: "bc"}.get(k, [None])]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    assert sorted(map(tuple, left_lookup(lines, "customer", table, "id").select("line", "customer", "name").collect()), key=str) == sorted(expected, key=str)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = left_lookup(lines, "customer", table, "id")
+        assert sorted(map(tuple, found.select("line", "customer", "name").collect()), key=str) == sorted(expected, key=str)
+        largest = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert largest < 500  # a task for each key would get 800
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
