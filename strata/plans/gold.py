@@ -156,8 +156,8 @@ def star_of_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) ->
     own = Window.partitionBy("customer_id")
     cust = dim_cust.withColumn("__times", F.count(F.lit(1)).over(own)).withColumn("__customer", c("customer_id"))
     prod = dim_prod.withColumn("__product", match_key(c("product_number")))
-    star = sales.withColumn("__product", match_key(c("sls_prd_key"))).join(broadcast_if_small(prod, row_bytes=256), "__product", "left")
-    star = star.join(broadcast_if_small(cust, row_bytes=256), c("sls_cust_id") == c("__customer"), "left")
+    star = left_lookup(sales, "sls_cust_id", cust, "__customer", row_bytes=256).withColumn("__product", match_key(c("sls_prd_key")))
+    star = star.join(broadcast_if_small(prod, row_bytes=256), "__product", "left")
     star = star.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("__times", F.lit(1)).cast("int"))))
     lines = {"order_number": "sls_ord_num", "order_date": "sls_order_dt", "shipping_date": "sls_ship_dt", "due_date": "sls_due_dt", "sales_amount": "sls_sales", "quantity": "sls_quantity", "price": "sls_price"}
     attributes = [x for x in DIM_CUSTOMERS_COLUMNS + DIM_PRODUCTS_COLUMNS if x not in FACT_SALES_COLUMNS]
