@@ -60,18 +60,27 @@ def _score(values: DataFrame, name: str, n: int) -> Column:
     return out.cast("int")
 
 
+def known_buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Known customers with dated sales: their last order date, number of orders and sales amount."""
+    lines = sales.where("sls_order_dt is not null").select(c("sls_cust_id").alias("customer_id"), "sls_ord_num", "sls_order_dt", "sls_sales")
+    # First per order, so that a customer with very many lines is summed by many tasks.  A task keeps all its orders in
+    # memory, so the number of parts is given, which keeps Spark from merging them.
+    parts = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    orders = lines.repartition(parts, "customer_id", "sls_ord_num").groupBy("customer_id", "sls_ord_num")
+    orders = orders.agg(F.max("sls_order_dt").alias("last"), F.sum(c("sls_sales").cast("bigint")).alias("sales"))
+    bought = orders.groupBy("customer_id").agg(
+        F.max("last").alias("last_order_date"), F.count("sls_ord_num").alias("order_count"), F.coalesce(F.sum("sales"), F.lit(0)).alias("sales_amount")
+    )
+    # Not a semi join: Spark would move it ahead of the sums, and so bring all lines of a customer to one task.
+    return bought.join(customers.select(c("cst_id").alias("customer_id")).distinct(), "customer_id")
+
+
 def customer_rfm(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Known customers with dated sales, scored by how recently, how often and for how much they bought.
 
     The per-customer table is frozen with ``checkpoint()``, since it is ranked three times.
     """
-    lines = sales.where("sls_order_dt is not null").select(c("sls_cust_id").alias("customer_id"), "sls_ord_num", "sls_order_dt", "sls_sales")
-    # First per order, so that a customer with very many lines is summed by many tasks.
-    orders = lines.groupBy("customer_id", "sls_ord_num").agg(F.max("sls_order_dt").alias("last"), F.sum(c("sls_sales").cast("bigint")).alias("sales"))
-    bought = orders.groupBy("customer_id").agg(
-        F.max("last").alias("last_order_date"), F.count("sls_ord_num").alias("order_count"), F.coalesce(F.sum("sales"), F.lit(0)).alias("sales_amount")
-    )
-    known = bought.join(customers.select(c("cst_id").alias("customer_id")), "customer_id", "left_semi").checkpoint()
+    known = known_buyers(sales, customers).checkpoint()
     n = max(known.count(), 1)
     scores = {"recency_score": "last_order_date", "frequency_score": "order_count", "monetary_score": "sales_amount"}
     return known.withColumns({name: _score(known, value, n) for name, value in scores.items()})

@@ -62,6 +62,17 @@ def test_customer_rfm(spark, sales):
     assert analytics.customer_rfm(spark.createDataFrame([], SALES), customers).collect() == []
 
 
+def test_customers_are_looked_up_after_their_lines_are_summed(spark, sales):
+    customers = spark.createDataFrame([(i,) for i in range(10)], "cst_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with very many customers
+    try:
+        plan = analytics.known_buyers(spark.createDataFrame(sales, SALES), customers)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Join ") == 1 and plan.index("Join ") < plan.index("Aggregate ")
+
+
 def test_product_affinity(spark, sales):
     baskets = defaultdict(set)
     for order, key, *_ in sales:
