@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,8 +86,13 @@ class SalesCube:
         )
 
     def key_grain(self) -> DataFrame:
-        """Measures per (product_key, customer_id) of the fact: the cube's finest grain."""
-        return self.fact_measures(["product_key"]).select("product_key", "customer_id", *MEASURES)
+        """Measures per (product_key, customer_id) of the fact: the cube's finest grain.
+
+        Most pairs have a single line.  So lines are dealt out before they are summed, else a task that reads a large
+        file would keep nearly all of its lines in memory.
+        """
+        dealt = replace(self, facts=self.facts.repartition("product_key", "customer_id"))
+        return dealt.fact_measures(["product_key"]).select("product_key", "customer_id", *MEASURES)
 
     def totals(self) -> DataFrame:
         """Grand totals of the measures over the fact."""

@@ -119,3 +119,18 @@ def test_left_lookup_spreads_frequent_keys(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+@pytest.fixture()
+def small_cube(spark):
+    """A cube whose customer 7 has two rows."""
+    facts = spark.createDataFrame([(1, 7, 10, 1, 10), (1, 8, 5, 1, 5), (1, 8, 6, 2, 3), (2, None, 4, 1, 4)], "product_key long, customer_id long, sales_amount int, quantity int, price int")
+    customers = spark.createDataFrame([(7,), (7,), (8,)], "customer_id long")
+    return SalesCube(facts, customers, spark.createDataFrame([(1, "Bikes"), (2, None)], "product_key long, category string"))
+
+
+def test_finest_grain_is_summed_after_lines_are_dealt_out(small_cube):
+    grain = small_cube.key_grain()
+    assert {tuple(r) for r in grain.collect()} == {(1, 7, 10, 1, 10), (1, 8, 11, 3, 8), (2, None, 4, 1, 4)}
+    plan = grain._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate ") < plan.index("RepartitionByExpression ")
