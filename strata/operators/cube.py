@@ -143,9 +143,10 @@ class SalesCube:
             joined = pre.join(dim, pre[_REF] == dim["__cid"], "left")
             weight = None if self.customers_resolved else F.coalesce(F.col(_MULT), F.lit(1))
         else:
-            mult = broadcast_if_small(
-                self.dim_customers.groupBy(F.col("customer_id").alias("__cid")).agg(F.count(F.lit(1)).alias(_MULT))
-            )
+            # Only customers with several rows weigh more than 1.  Where these few can be broadcast, lines need no sums per customer.
+            repeated = self.dim_customers.groupBy(F.col("customer_id").alias("__cid")).agg(F.count(F.lit(1)).alias(_MULT)).where(F.col(_MULT) > 1)
+            mult = broadcast_if_small(repeated, row_bytes=32)
+            pre = pre if mult is repeated else base
             joined = pre.join(mult, pre[_REF] == mult["__cid"], "left")
             m = F.coalesce(F.col(_MULT), F.lit(1))
             weight = m if self.customers_resolved else m * m

@@ -129,6 +129,20 @@ def small_cube(spark):
     return SalesCube(facts, customers, spark.createDataFrame([(1, "Bikes"), (2, None)], "product_key long, category string"))
 
 
+def test_product_attributes_need_no_sums_per_customer(spark, small_cube):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    per_customer = []
+    for size in (limit, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+        try:
+            sums = small_cube.measures(["category"])
+            assert {tuple(r) for r in sums.collect()} == {("Bikes", 31, 5, 28), (None, 4, 1, 4)}
+            per_customer.append("Aggregate [__customer_ref" in sums._jdf.queryExecution().optimizedPlan().toString())
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert per_customer == [False, True]
+
+
 def test_finest_grain_is_summed_after_lines_are_dealt_out(small_cube):
     grain = small_cube.key_grain()
     assert {tuple(r) for r in grain.collect()} == {(1, 7, 10, 1, 10), (1, 8, 11, 3, 8), (2, None, 4, 1, 4)}
