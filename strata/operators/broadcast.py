@@ -1,4 +1,4 @@
-"""Look rows up in a table: broadcast where its counted size fits the session's limit, else shuffled with frequent keys spread."""
+"""Joins and shuffles by counted size: lookups that broadcast small tables and spread frequent keys, and tasks of few rows."""
 
 from __future__ import annotations
 
@@ -56,6 +56,14 @@ def left_lookup(df: DataFrame, key: str, table: DataFrame, table_key: str, row_b
     return rows.join(found, (rows[key] == found[table_key]) & (rows["__share"] == found["__table_share"]), "left").drop("__share", "__table_share")
 
 
+def dealt_out(df: DataFrame, rows: int, most: int, *keys: str) -> DataFrame:
+    """``df``, of about ``rows`` rows, dealt out by ``keys`` over so many tasks that each gets about ``most`` of them.
+
+    Without a number, adaptive execution would merge partitions by their compressed size, which says little about the memory that their rows take.
+    """
+    return df.repartition(max(1, -(-rows // most)), *keys)
+
+
 def _bytes(text: str) -> int:
     text = text.strip().lower()
     units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}

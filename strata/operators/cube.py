@@ -28,7 +28,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.broadcast import broadcast_if_small
+from strata.operators.broadcast import broadcast_if_small, counted_rows, dealt_out
 from strata.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, MEASURES
 
 CUSTOMER_ATTRIBUTES = tuple(DIM_CUSTOMERS_COLUMNS)
@@ -37,6 +37,9 @@ PRODUCT_ATTRIBUTES = tuple(DIM_PRODUCTS_COLUMNS)
 PAIR_ATTRIBUTE = ("product_key", "customer_id")
 ATTRIBUTES = CUSTOMER_ATTRIBUTES + PRODUCT_ATTRIBUTES
 
+# Lines that a task sums at the finest grain, where it may have to keep as many sums (about 200 bytes each).
+LINES_PER_TASK = 500_000
+
 _REF = "__customer_ref"
 _MULT = "__customer_rows"
 
@@ -89,9 +92,9 @@ class SalesCube:
         """Measures per (product_key, customer_id) of the fact: the cube's finest grain.
 
         Most pairs have a single line.  So lines are dealt out before they are summed, else a task that reads a large
-        file would keep nearly all of its lines in memory.
+        file would keep nearly all of its lines in memory.  The tasks grow in number with the lines, not in size.
         """
-        dealt = replace(self, facts=self.facts.repartition("product_key", "customer_id"))
+        dealt = replace(self, facts=dealt_out(self.facts, counted_rows(self.facts), LINES_PER_TASK, "product_key", "customer_id"))
         return dealt.fact_measures(["product_key"]).select("product_key", "customer_id", *MEASURES)
 
     def totals(self) -> DataFrame:

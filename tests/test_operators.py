@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators import number_rows
+from strata.operators import cube, number_rows
 from strata.operators.cube import SalesCube
 from strata.plans import gold
 from strata.plans import queries as q
@@ -48,6 +48,14 @@ def test_cube_equals_summing_the_star(layers, by):
     assert _sums(layers.cube.measures(by), by) == _sums(star, by)
 
 
+def test_key_grain_gets_more_tasks_with_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(cube, "LINES_PER_TASK", 100)
+    facts = spark.range(1000).selectExpr("id % 7 product_key", "id customer_id", "1 sales_amount", "1 quantity", "1 price")
+    grain = SalesCube(facts, None, None).key_grain()
+    sizes = [r["count"] for r in grain.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 1000 and max(sizes) < 200
+
+
 def test_key_grain_and_totals_match_the_fact(layers):
     fact = layers.fact_sales
     assert _sums(layers.cube.key_grain(), ["product_key", "customer_id"]) == _sums(fact, ["product_key", "customer_id"])
