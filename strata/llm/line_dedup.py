@@ -14,7 +14,7 @@ is similar to equal lines alone, which merging finds without the join.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,12 +23,16 @@ from strata.llm.storage import written
 
 WIDTH = 5
 SIMILAR = 0.75
-# White space besides the space itself.
-BLANKS = "\t\n\v\f\r"
+# White space within a line, besides the space itself.
+BLANKS = "\t\v\f\r"
 # Token counts are kept per hash bucket, so that their table has one size for any corpus.
 BUCKETS = 1 << 16
+# Ranked tokens keep so many bits of their hash, below their level.  Equal ones of different runs cost a comparison, no more.
+HASH_BITS = 40
 # Sketches of lines have so many parts of 64 bits.
 SKETCH_PARTS = 4
+# Bytes of a column's dictionary in the table of words: a million different words or more are common.
+DICTIONARY_BYTES = 8 << 20
 # Places of lines to verify are broadcast up to this many (16 bytes each).
 BROADCAST_LINES = 1_000_000
 
@@ -40,9 +44,10 @@ def line_words(docs: DataFrame) -> DataFrame:
     That is too little to tell lines of a single word apart, so ``line`` comes from the words themselves.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Replacing leaves lines without the character as they are, where translate() looks up each character of each line.
+    spaced = reduce(lambda line, blank: F.replace(line, F.lit(blank), F.lit(" ")), BLANKS, F.col("line"))
     # Splitting at one plain character avoids regular expressions; what empty words that leaves is taken out.
-    words = F.array_remove(F.split(F.translate("line", BLANKS, " " * len(BLANKS)), " "), "")
-    lines = lines.select("doc_id", "line_no", words.alias("words"))
+    lines = lines.select("doc_id", "line_no", F.array_remove(F.split(spaced, " "), "").alias("words"))
     return lines.select("doc_id", "line_no", F.transform("words", lambda w: F.hash(w)).alias("words"), F.xxhash64("words").alias("line"))
 
 
@@ -51,35 +56,47 @@ def _run(first: Column, at: Column) -> Column:
     return F.xxhash64(first, *[F.get("words", at + k) for k in range(1, WIDTH)])
 
 
-def _tokens(form: Callable[[Column], Column] = lambda token: token) -> Column:
-    """The distinct runs of ``WIDTH`` of a line's ``words``, each given the ``form``."""
-    runs = F.transform("words", lambda w, i: form(_run(w, i)))
-    return F.array_distinct(F.slice(runs, 1, F.greatest(F.size("words") - (WIDTH - 1), F.lit(0))))
+def _runs() -> Column:
+    """The runs of ``WIDTH`` of a line's ``words``, repeated ones included."""
+    return F.slice(F.transform("words", _run), 1, F.greatest(F.size("words") - (WIDTH - 1), F.lit(0)))
 
 
-def _sketch() -> list[Column]:
-    """The sketch of a line's ``tokens``: bits that say whether an odd number of them falls there.
+def _tokens() -> Column:
+    """The distinct runs of a line."""
+    return F.array_distinct(_runs())
 
-    A token that only one of two lines has changes one bit, so sketches never differ in more bits than lines do in tokens.
+
+def _ranked() -> Column:
+    """The distinct runs of a line as numbers whose order is that of ``levels``, rarest first.
+
+    A transform() of its own takes the hashes: within one, each mention of a run would hash it again.
     """
+    return F.array_distinct(F.transform(_runs(), lambda t: F.get("levels", F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 64 - HASH_BITS))))
 
-    def part(k: int) -> Column:
-        own = F.filter("tokens", lambda t: F.shiftrightunsigned(t, 6).bitwiseAND(SKETCH_PARTS - 1) == k)
-        one = F.lit(1).cast("long")
-        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))))
 
-    return [part(k).alias(f"bits{k}") for k in range(SKETCH_PARTS)]
+def _sketches(found: DataFrame) -> DataFrame:
+    """For each line (``at``) its number of ``tokens`` and their sketch: bits that say whether an odd number of them falls there.
+
+    A token that only one of two lines has changes one bit, so sketches never differ in more bits than lines do in tokens.
+    """
+    # A plain explode() would have the optimizer filter by the tokens' number first, and so work them out again.
+    # Rows are told apart by a number of their own: two with equal places would cancel each other's bits.
+    each = found.withColumn("row", F.monotonically_increasing_id()).select("row", "at", F.size("tokens").alias("size"), F.explode_outer("tokens").alias("t"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("t").bitwiseAND(63).cast("int"))
+    part = F.shiftrightunsigned("t", 6).bitwiseAND(SKETCH_PARTS - 1)
+    parts = [F.bit_xor(F.when(part == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{k}") for k in range(SKETCH_PARTS)]
+    return each.groupBy("row", "at", "size").agg(*parts).drop("row")
 
 
 def _levels(lines: DataFrame) -> Column:
-    """How common tokens are, as an array by bucket of levels (a third of a power of two each) in the highest byte.
+    """How common tokens are, as an array by bucket of levels (a third of a power of two each) above the bits of a hash.
 
     The array is read from a table of one row, so that plans don't spell it out.
     """
     runs = lines.select("words", F.posexplode("words").alias("i", "w")).where(F.col("i") + WIDTH <= F.size("words"))
     counts = runs.groupBy(F.shiftrightunsigned(_run(F.col("w"), F.col("i")), 48).alias("bucket")).count()
     every = counts.unionByName(lines.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"), F.lit(1).cast("long").alias("count")))
-    level = F.shiftleft((3 * F.log2(F.max("count"))).cast("long"), 56).alias("level")
+    level = F.shiftleft((3 * F.log2(F.max("count"))).cast("long"), HASH_BITS).alias("level")
     ordered = F.array_sort(F.collect_list(F.struct("bucket", "level")))["level"]
     return written(every.groupBy("bucket").agg(level).agg(ordered.alias("levels")), "token_levels").scalar()
 
@@ -111,7 +128,7 @@ def _with_both(pairs: DataFrame, found: DataFrame) -> DataFrame:
 
 def _close_pairs(lines: DataFrame, pairs: DataFrame, similar: float) -> DataFrame:
     """Those ``pairs`` whose sketches don't rule out that the lines are similar."""
-    sketches = written(_tokens_of(lines, pairs).select("at", F.size("tokens").alias("size"), *_sketch()), "sketches")
+    sketches = written(_sketches(_tokens_of(lines, pairs)), "sketches")
     apart = sum((F.bit_count(F.col(f"bits{k}_x").bitwiseXOR(F.col(f"bits{k}_y"))) for k in range(SKETCH_PARTS)), F.lit(0))
     return _with_both(pairs, sketches).where(apart <= (F.col("size_x") + F.col("size_y")) * ((1 - similar) / (1 + similar)) + 1e-9).select("x", "y")
 
@@ -130,11 +147,11 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     Lines are ordered by ``doc_id`` and place.  Those of fewer than five words match
     equal lines only, and those without words never match.
     """
-    found = written(line_words(docs), "lines").where(F.size("words") > 0)
+    found = written(line_words(docs), "lines", {"parquet.dictionary.page.size": str(DICTIONARY_BYTES)}).where(F.size("words") > 0)
     kinds = written(found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at")), "distinct_lines")
 
     joined = found.where(F.size("words") >= WIDTH)
-    ranked = joined.withColumn("levels", _levels(joined)).select("line", "doc_id", "line_no", _tokens(lambda t: F.get("levels", F.shiftrightunsigned(t, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(t, 8))).alias("ranked"))
+    ranked = joined.withColumn("levels", _levels(joined)).select("line", "doc_id", "line_no", _ranked().alias("ranked"))
     size = F.size("ranked")
     first = F.slice(F.sort_array("ranked"), 1, (size - F.ceil(size * similar) + 1).cast("int"))
     # Each task hands on one of several equal lines at most.

@@ -103,6 +103,21 @@ def test_line_dedup_rules_out_distant_lines_by_their_sketches(spark):
     assert {i: r for i, r in rows(line_dedup.dedup_lines(docs), "removed_lines").items() if r} == {30: [0]}
 
 
+def test_line_dedup_hashes_each_run_once(spark):
+    assert str(line_dedup._ranked()).count("xxhash64") == 1
+
+
+def test_line_sketches_keep_rows_of_equal_places_apart(spark):
+    found = spark.createDataFrame([((1, 0), [5, 70]), ((1, 0), [5, 70]), ((1, 0), [6, 70])], "at struct<doc_id:long,line_no:int>, tokens array<long>")
+    assert sorted((r["size"], r["bits0"], r["bits1"], r["bits2"], r["bits3"]) for r in line_dedup._sketches(found).collect()) == [(2, 32, 64, 0, 0)] * 2 + [(2, 64, 64, 0, 0)]
+
+
+def test_line_dedup_splits_words_at_any_white_space(spark):
+    texts = {1: "a\tb\vc\fd e", 2: " a b  c d\te\r\n\t\r\nx"}
+    found = line_dedup.dedup_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert rows(found, "removed_lines", "text") == {1: ([], texts[1]), 2: ([0], "\t\r\nx")}
+
+
 def test_compression_rules(spark, none):
     rng = random.Random(2)
     texts = {0: " ".join(words(rng, 400)), 1: "again and again " * 300, 2: "".join(chr(rng.randrange(33, 0x2FFF)) for _ in range(4000)), 3: None, 4: "a b\na b\n\n\n|x| é", 5: " ".join("abcdefgh" + "xabcdefgh")}
